@@ -248,7 +248,7 @@ def monthly_array_snapshot(daily: DataFrame, key: str, as_of: dt.date, value: st
     )
     arr = F.transform(
         F.sequence(F.lit(1), F.lit(as_of.day)),
-        lambda i: F.coalesce(F.element_at(F.col("_m"), i), F.lit(fill).cast("bigint")),
+        lambda i: F.coalesce(F.try_element_at(F.col("_m"), i), F.lit(fill).cast("bigint")),
     )
     return per_key.select(
         key,

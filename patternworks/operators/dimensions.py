@@ -97,10 +97,10 @@ def backfill_dimension(
     if periods is not None:
         spined = spined.where(F.col("_s").isin(list(periods)))
     hist = F.filter(F.col("_all"), lambda x: x["_period"] <= F.col("_s"))
-    last = F.element_at(hist, -1)
+    last = F.try_element_at(hist, F.lit(-1))
 
     def first_non_null(c):
-        return F.element_at(F.filter(hist, lambda x: x[c].isNotNull()), 1)[c]
+        return F.try_element_at(F.filter(hist, lambda x: x[c].isNotNull()), F.lit(1))[c]
 
     return spined.select(
         key,

@@ -254,23 +254,25 @@ SELECT player_name, season, is_active,
 FROM snap WINDOW w AS (PARTITION BY player_name ORDER BY season)
 """
 
-# Source rules of player seasons: the key, required columns, and value domains.
-PLAYER_SEASON_RULES = {
-    "null_player_name": F.col("player_name").isNull(),
-    "null_season": F.col("season").isNull(),
-    "bad_draft_year": F.col("draft_year").isNotNull()
-    & (F.col("draft_year") != F.lit("Undrafted"))
-    & ~F.col("draft_year").rlike(r"^[0-9]{4}$"),
-    "negative_stat": (F.col("gp") < 0) | (F.col("pts") < 0) | (F.col("reb") < 0) | (F.col("ast") < 0),
-}
+def player_season_rules() -> dict:
+    """Source rules of player seasons besides the key: required columns and value domains."""
+    return {
+        "null_player_name": F.col("player_name").isNull(),
+        "null_season": F.col("season").isNull(),
+        "bad_draft_year": F.col("draft_year").isNotNull()
+        & (F.col("draft_year") != F.lit("Undrafted"))
+        & ~F.col("draft_year").rlike(r"^[0-9]{4}$"),
+        "negative_stat": (F.col("gp") < 0) | (F.col("pts") < 0) | (F.col("reb") < 0) | (F.col("ast") < 0),
+    }
 
 
 def player_seasons_quality_check(spark: SparkSession, data_dir: str, fail_on_errors: bool = False) -> DataFrame:
     """Violations per rule (key, not-null, domain) with breaking rows written to a quarantine table."""
     work = scratch(spark, "player_seasons_quality")
     rows = load(spark, data_dir, "player_seasons")
-    counts = check_constraints(rows, PLAYER_SEASON_RULES, key=["player_name", "season"])
-    overwrite_table(violating_rows(rows, PLAYER_SEASON_RULES, key=["player_name", "season"]), f"{work}/quarantine")
+    rules = player_season_rules()
+    counts = check_constraints(rows, rules, key=["player_name", "season"])
+    overwrite_table(violating_rows(rows, rules, key=["player_name", "season"]), f"{work}/quarantine")
     if fail_on_errors:
         bad = counts.where(
             F.col("rule").isin("duplicate_key", "null_player_name", "null_season") & (F.col("violations") > 0)

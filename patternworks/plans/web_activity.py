@@ -361,7 +361,7 @@ def _month_end_snapshots(daily: DataFrame, fill) -> DataFrame:
     )
     arr = F.transform(
         F.sequence(F.lit(1), F.dayofmonth("as_of")),
-        lambda i: F.coalesce(F.element_at(F.col("_m"), i), F.lit(fill).cast("bigint")),
+        lambda i: F.coalesce(F.try_element_at(F.col("_m"), i), F.lit(fill).cast("bigint")),
     )
     return per_user.select(
         "user_id",
