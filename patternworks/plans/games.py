@@ -56,12 +56,11 @@ def _dedup_sql(keys: list[str], source: str = "game_details") -> str:
 GAME_DETAILS_DEDUP_SQL = _dedup_sql(["game_id", "team_id", "player_id"])
 
 
-def team_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One team vertex per team_id with its descriptive properties as a string map."""
-    work = scratch(spark, "team_vertices")
-    teams = load(spark, data_dir, "teams").where(F.col("team_id").isNotNull())
+def team_vertex_rows(teams: DataFrame) -> DataFrame:
+    """One team vertex per non-null team_id; repeated ids keep the row first by nickname descending,
+    then abbreviation, city and arena ascending."""
     first = graph.deduplicate(
-        teams,
+        teams.where(F.col("team_id").isNotNull()),
         ["team_id"],
         [F.col("nickname").desc_nulls_last(), F.col("abbreviation"), F.col("city"), F.col("arena"),
          F.col("yearfounded")],
@@ -70,7 +69,13 @@ def team_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
         ["abbreviation", "nickname", "city", "arena", "year_founded"],
         [F.col("abbreviation"), F.col("nickname"), F.col("city"), F.col("arena"), F.col("yearfounded")],
     )
-    vertices = graph.build_vertices(first, F.col("team_id"), "team", props)
+    return graph.build_vertices(first, F.col("team_id"), "team", props)
+
+
+def team_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One team vertex per team_id with its descriptive properties as a string map."""
+    work = scratch(spark, "team_vertices")
+    vertices = team_vertex_rows(load(spark, data_dir, "teams"))
     write_partitions(vertices, f"{work}/vertices", ["type"])
     return spark.read.parquet(f"{work}/vertices").select("identifier", "type", "properties")
 
@@ -339,10 +344,7 @@ SELECT player_id, CAST(max(len) AS BIGINT) AS longest_streak, CAST(sum(n) AS BIG
 
 def graph_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the graph's key and type rules over the built vertices and edges (all four rules)."""
-    teams = load(spark, data_dir, "teams").where(F.col("team_id").isNotNull())
-    team_v = graph.deduplicate(teams, ["team_id"], [F.col("nickname").desc_nulls_last(), F.col("abbreviation"),
-                                                    F.col("city"), F.col("arena")]).select(
-        F.col("team_id").alias("identifier"), F.lit("team").alias("type"))
+    team_v = team_vertex_rows(load(spark, data_dir, "teams")).select("identifier", "type")
     vertices = (
         team_v.unionByName(_player_vertices(spark, data_dir).select("identifier", "type"))
         .unionByName(_game_vertices(spark, data_dir).select("identifier", "type"))
