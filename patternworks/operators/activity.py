@@ -238,24 +238,24 @@ def cumulate_monthly_array(
     )
 
 
-def monthly_array_snapshot(daily: DataFrame, key: str, as_of: dt.date, value: str = "hits", fill=None) -> DataFrame:
-    """Month-to-date array per key as of ``as_of`` in one pass (slot i = day i, ``fill`` when idle)."""
-    month = as_of.replace(day=1)
-    rows = daily.where((F.col("date") >= F.lit(month)) & (F.col("date") <= F.lit(as_of)))
-    per_key = rows.groupBy(key).agg(
+def month_end_arrays(daily: DataFrame, key: str, value: str = "hits", fill=None) -> DataFrame:
+    """Month-to-date arrays per key as of each month's last date in ``daily``, in one pass.
+
+    Slot i holds day i's ``value`` (``fill`` when idle). The month-end dates are one row per
+    month, a bounded table that is broadcast to tag each daily row with its month's end.
+    """
+    last_per_month = daily.groupBy(F.trunc("date", "month").alias("month_start")).agg(F.max("date").alias("as_of"))
+    rows = daily.join(F.broadcast(last_per_month), F.trunc(daily["date"], "month") == last_per_month["month_start"])
+    per_key = rows.groupBy(key, "month_start", "as_of").agg(
         F.map_from_entries(F.collect_list(F.struct(F.dayofmonth("date"), F.col(value).cast("bigint")))).alias("_m"),
         F.min("date").alias("first_found_date"),
     )
     arr = F.transform(
-        F.sequence(F.lit(1), F.lit(as_of.day)),
+        F.sequence(F.lit(1), F.dayofmonth("as_of")),
         lambda i: F.coalesce(F.try_element_at(F.col("_m"), i), F.lit(fill).cast("bigint")),
     )
     return per_key.select(
-        key,
-        F.lit(as_of).cast("date").alias("date_partition"),
-        F.lit(month).cast("date").alias("month_start"),
-        arr.alias("hit_array"),
-        "first_found_date",
+        key, F.col("as_of").alias("date_partition"), "month_start", arr.alias("hit_array"), "first_found_date"
     )
 
 
@@ -420,3 +420,29 @@ def retention_curve(states: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             (F.count_if(active) / F.count(F.lit(1))).cast("double").alias("pct_active"),
         )
     )
+
+
+def weekly_cohorts(days: DataFrame, key: str, date_col: str = "date") -> DataFrame:
+    """Retention by weekly cohort: users first active in a week, and how many are active k weeks later.
+
+    Weeks start on Monday. One window per key finds its first day; after that the rows are
+    one per key and week, and the per-cohort totals are a small aggregate.
+    """
+    first = F.min(date_col).over(Window.partitionBy(key))
+    weekly = days.select(
+        key,
+        F.date_trunc("week", first).cast("date").alias("cohort_week"),
+        F.date_trunc("week", F.col(date_col)).cast("date").alias("_week"),
+    ).distinct()
+    counts = weekly.groupBy(
+        "cohort_week", (F.datediff("_week", "cohort_week") / 7).cast("int").alias("weeks_since_first")
+    ).agg(F.count(F.lit(1)).cast("bigint").alias("active_users"))
+    size = Window.partitionBy("cohort_week")
+    cohort_users = F.max(F.when(F.col("weeks_since_first") == 0, F.col("active_users"))).over(size)
+    return counts.select(
+        "cohort_week",
+        "weeks_since_first",
+        cohort_users.alias("cohort_users"),
+        "active_users",
+        (F.col("active_users") / cohort_users).cast("double").alias("pct_active"),
+    )

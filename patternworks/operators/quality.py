@@ -12,17 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def duplicate_key_flag(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Adds ``_dup``: the row's position beyond the first among rows sharing ``key`` is > 0.
-
-    Counted per key with an aggregate (combined map-side), then joined back, so a hot key
-    never has to be sorted inside one task.
-    """
-    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_key_rows"))
-    cond = [df[k].eqNullSafe(counts[k]) for k in key]
-    return df.join(counts, cond).select(df["*"], "_key_rows")
-
-
 def check_constraints(df: DataFrame, rules: dict[str, Column], key: Sequence[str] | None = None, key_rule: str = "duplicate_key") -> DataFrame:
     """One row per rule with its number of violating rows; ``key`` adds a duplicate-key rule.
 

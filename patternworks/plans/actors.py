@@ -16,9 +16,12 @@ SCD_COLS = ["actorid", "quality_class", "is_active", "start_year", "end_year", "
 
 
 def actor_films(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Films with an actor id and a year, one row per (actorid, filmid) (equal rows are copies)."""
+    """Films with an actor id and a year, one row per (actorid, filmid).
+
+    Rows equal in (actorid, filmid) are whole copies, so a distinct is exact.
+    """
     rows = load(spark, data_dir, "actor_films").where(F.col("actorid").isNotNull() & F.col("year").isNotNull())
-    return rows.dropDuplicates(["actorid", "filmid"])
+    return rows.distinct()
 
 
 def actors_cumulative_load(spark: SparkSession, data_dir: str) -> DataFrame:

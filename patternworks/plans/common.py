@@ -17,9 +17,16 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def unique_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The device catalogue with its repeated copies removed (rows equal in device_id are copies)."""
-    return load(spark, data_dir, "devices").dropDuplicates(["device_id"])
+def unique_devices(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The device catalogue (device_id plus ``columns``, default all) with repeated copies removed.
+
+    Rows equal in device_id are whole copies, so a distinct over just the needed columns
+    (a hash aggregate combined map-side, reading only those columns) is exact.
+    """
+    devices = load(spark, data_dir, "devices")
+    if columns is not None:
+        devices = devices.select("device_id", *columns)
+    return devices.distinct()
 
 
 def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -294,7 +294,7 @@ def _team_games(spark: SparkSession, data_dir: str) -> DataFrame:
     games = (
         load(spark, data_dir, "games")
         .where(F.col("home_team_wins").isNotNull() & F.col("game_date_est").isNotNull())
-        .dropDuplicates(["game_id"])
+        .distinct()  # rows equal in game_id are whole copies
     )
     sides = F.array(
         F.struct(F.col("home_team_id").alias("team_id"), (F.col("home_team_wins") == 1).cast("int").alias("won")),

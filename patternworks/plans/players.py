@@ -29,12 +29,12 @@ SCD_COLS = ["player_name", "scoring_class", "is_active", "start_season", "end_se
 def player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Player seasons with a name and a season, one row per (player_name, season).
 
-    Rows equal in (player_name, season) are copies of one another, so keeping any one is exact.
+    Rows equal in (player_name, season) are whole copies of one another, so a distinct is exact.
     """
     rows = load(spark, data_dir, "player_seasons").where(
         F.col("player_name").isNotNull() & F.col("season").isNotNull()
     )
-    return rows.dropDuplicates(["player_name", "season"])
+    return rows.distinct()
 
 
 def players_cumulative_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,7 +85,7 @@ def _browser_days(spark: SparkSession, data_dir: str) -> DataFrame:
     events = load(spark, data_dir, "web_events").where(
         F.col("user_id").isNotNull() & F.col("event_time").isNotNull()
     )
-    devices = unique_devices(spark, data_dir).select("device_id", "browser_type")
+    devices = unique_devices(spark, data_dir, ["browser_type"])
     joined = events.join(devices, "device_id", "left")
     return joined.select(
         "user_id",
@@ -351,31 +351,10 @@ GROUP BY s.user_id, s.m
 """
 
 
-def _month_end_snapshots(daily: DataFrame, fill) -> DataFrame:
-    """Month-to-date arrays per user as of each month's last event date, in one pass."""
-    last_per_month = daily.groupBy(F.trunc("date", "month").alias("month_start")).agg(F.max("date").alias("as_of"))
-    rows = daily.join(F.broadcast(last_per_month), F.trunc(daily["date"], "month") == last_per_month["month_start"])
-    per_user = rows.groupBy("user_id", "month_start", "as_of").agg(
-        F.map_from_entries(F.collect_list(F.struct(F.dayofmonth("date"), F.col("hits").cast("bigint")))).alias("_m"),
-        F.min("date").alias("first_found_date"),
-    )
-    arr = F.transform(
-        F.sequence(F.lit(1), F.dayofmonth("as_of")),
-        lambda i: F.coalesce(F.try_element_at(F.col("_m"), i), F.lit(fill).cast("bigint")),
-    )
-    return per_user.select(
-        "user_id",
-        F.col("as_of").alias("date_partition"),
-        "month_start",
-        arr.alias("hit_array"),
-        "first_found_date",
-    )
-
-
 def monthly_site_hits_slot_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits on each month's first three days, summed from the month-end hit-array partition."""
     work = scratch(spark, "monthly_slot_sums")
-    snapshots = _month_end_snapshots(_user_daily_hits(spark, data_dir), None)
+    snapshots = act.month_end_arrays(_user_daily_hits(spark, data_dir), "user_id")
     sums = act.sum_array_slots(
         snapshots,
         ["month_start", "date_partition"],
@@ -403,7 +382,7 @@ FROM daily GROUP BY 1
 def array_metrics_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly 'site_hits' arrays summed back to one row per metric and date."""
     daily = _user_daily_hits(spark, data_dir)
-    arrays = _month_end_snapshots(daily, 0).withColumn("metric_name", F.lit("site_hits"))
+    arrays = act.month_end_arrays(daily, "user_id", fill=0).withColumn("metric_name", F.lit("site_hits"))
     return act.arrays_to_daily(arrays, ["metric_name"], "month_start", "hit_array").select(
         "metric_name", "date", "value"
     )
@@ -492,3 +471,25 @@ SELECT CAST(date - first_active_date AS INTEGER) AS days_since_first_active,
          / count(*) AS pct_active
 FROM (""" + GROWTH_ACCOUNTING_BACKFILL_SQL + """) GROUP BY 1
 """
+
+
+def weekly_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per weekly cohort of first activity: cohort size and users active k weeks later."""
+    events = load(spark, data_dir, "web_events")
+    return act.weekly_cohorts(act.active_days(events, ["user_id"]), "user_id").select(
+        "cohort_week", "weeks_since_first", "cohort_users", "active_users", "pct_active"
+    )
+
+
+WEEKLY_RETENTION_COHORTS_SQL = """
+WITH d AS (SELECT DISTINCT user_id, CAST(event_time AS DATE) AS dt FROM web_events
+           WHERE user_id IS NOT NULL AND event_time IS NOT NULL),
+f AS (SELECT user_id, CAST(date_trunc('week', min(dt)) AS DATE) AS cohort_week FROM d GROUP BY 1),
+w AS (SELECT DISTINCT d.user_id, f.cohort_week, CAST(date_trunc('week', d.dt) AS DATE) AS wk
+      FROM d JOIN f USING (user_id)),
+c AS (SELECT cohort_week, CAST((wk - cohort_week) / 7 AS INTEGER) AS weeks_since_first,
+             CAST(count(*) AS BIGINT) AS active_users FROM w GROUP BY 1, 2)
+SELECT c.cohort_week, c.weeks_since_first, z.active_users AS cohort_users, c.active_users,
+       CAST(c.active_users AS DOUBLE) / z.active_users AS pct_active
+FROM c JOIN c z ON z.cohort_week = c.cohort_week AND z.weeks_since_first = 0
+"""

@@ -42,9 +42,13 @@ HAVING count(*) FILTER (WHERE converted) > 0 AND count(*) > 100
 """
 
 
-def _events_with_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+_DEVICE_TYPES = ["browser_type", "os_type", "device_type"]
+
+
+def _events_with_devices(spark: SparkSession, data_dir: str, columns=tuple(_DEVICE_TYPES)) -> DataFrame:
+    """Events whose device is in the catalogue, with the named device columns."""
     events = load(spark, data_dir, "web_events")
-    return events.join(unique_devices(spark, data_dir), "device_id", "inner")
+    return events.join(unique_devices(spark, data_dir, list(columns)), "device_id", "inner")
 
 
 def device_grouping_sets_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +102,7 @@ FROM web_events GROUP BY referrer
 
 def referrer_rolling_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily hits per traffic source and URL with running, monthly, overall and 7-row rolling sums."""
-    events = _events_with_devices(spark, data_dir)
+    events = _events_with_devices(spark, data_dir, ())
     daily = (
         events.select(
             classify_referrer(F.col("referrer")).alias("referrer"), "url", F.to_date("event_time").alias("event_date")
@@ -139,7 +143,7 @@ def enrich_events_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     events = load(spark, data_dir, "web_events")
     return enrich.enrich_events(
         events,
-        unique_devices(spark, data_dir),
+        unique_devices(spark, data_dir, _DEVICE_TYPES),
         "device_id",
         _EVENT_COLS,
         ["browser_type", "os_type", "device_type"],
@@ -163,7 +167,7 @@ def enrich_events_left(spark: SparkSession, data_dir: str) -> DataFrame:
     events = load(spark, data_dir, "web_events")
     return enrich.enrich_events_left(
         events,
-        unique_devices(spark, data_dir),
+        unique_devices(spark, data_dir, _DEVICE_TYPES),
         "device_id",
         {"browser_type": "browser", "os_type": "os", "device_type": "device"},
         "event_time",
@@ -213,7 +217,7 @@ def device_user_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("user_id").isNotNull() & F.col("device_id").isNotNull()
     )
     return enrich.device_user_rollup(
-        events, unique_devices(spark, data_dir), "device_id", "user_id", ["device_type"]
+        events, unique_devices(spark, data_dir, ["device_type"]), "device_id", "user_id", ["device_type"]
     ).select("device_id", "device_type", "users", "num_users")
 
 
@@ -290,12 +294,9 @@ def events_sort_layout_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows, files and bytes of the enriched events written unsorted, locally sorted and globally sorted."""
     work = scratch(spark, "events_layouts")
     events = load(spark, data_dir, "web_events")
+    devices = unique_devices(spark, data_dir)
     enriched = enrich.enrich_events_left(
-        events,
-        unique_devices(spark, data_dir),
-        "device_id",
-        {c: c for c in unique_devices(spark, data_dir).columns if c != "device_id"},
-        "event_time",
+        events, devices, "device_id", {c: c for c in devices.columns if c != "device_id"}, "event_time"
     )
     paths = {
         "unsorted": f"{work}/unsorted",
