@@ -10,7 +10,7 @@ from patternworks.operators import dimensions as dim
 from patternworks.operators.quality import check_constraints, violating_rows
 from patternworks.plans.common import load, run_steps, scratch, span
 from patternworks.sources.sinks import overwrite_table, read_partition, write_partitions
-from patternworks.sources.tables import SCHEMAS
+from patternworks.sources.tables import SCHEMAS, sql_over_views
 
 STATIC = ["height", "college", "country", "draft_year", "draft_round", "draft_number"]
 STATS = ["season", "pts", "ast", "reb", "weight"]
@@ -169,9 +169,9 @@ def players_scd_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-2 history of scoring class and activity over all seasons in one pass, overwriting players_scd."""
     work = scratch(spark, "players_scd")
     snaps, last = _compact_snapshots(spark, data_dir)
-    snaps.createOrReplaceTempView("player_snapshots")
+    snapshots = sql_over_views(spark, "SELECT * FROM player_snapshots", {"player_snapshots": snaps})
     history = dim.scd2_backfill(
-        spark.table("player_snapshots"),
+        snapshots,
         "player_name",
         "current_season",
         ["scoring_class", "is_active"],

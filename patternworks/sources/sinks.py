@@ -86,17 +86,20 @@ def write_bucketed(
     buckets: int = 16,
     partition_by: tuple[str, ...] = (),
     namespace: str | None = None,
+    writers_per_bucket: int = 1,
 ) -> str:
     """Write a catalog table hash-bucketed and sorted on ``key`` so joins on it need no shuffle.
 
-    Rows are first shuffled into ``buckets`` partitions on the key, so each task writes one
-    file per bucket (and per table partition) instead of one per bucket per input split.
+    Rows are first shuffled on the key into ``buckets * writers_per_bucket`` partitions.
+    Because that count is a multiple of ``buckets``, every writer task holds rows of exactly
+    one bucket and writes one file per table partition, instead of one per bucket per input
+    split. Raise ``writers_per_bucket`` with the data volume to keep writer tasks small.
     """
     full = name
     if namespace:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
         full = f"`{namespace}`.`{name}`"
-    out = df.repartition(buckets, key)
+    out = df.repartition(buckets * writers_per_bucket, key)
     writer = out.write.mode("overwrite").option("path", path).format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
