@@ -15,6 +15,8 @@ def funnel_conversion(
     step: str,
     target: str,
     min_hits: int = 100,
+    by: Sequence[str] = (),
+    min_rate: float | None = 0.0,
 ) -> DataFrame:
     """Per step value, the share of hits followed later the same day by the same user reaching ``target``.
 
@@ -23,10 +25,13 @@ def funnel_conversion(
     self-join on (user, day), the latest time and the latest target time of each user-day
     come from one aggregate that is combined map-side, so a hot user-day never has to fit
     in one task; the join back to the hits is an equi-join AQE can split when skewed.
+    ``by`` adds grouping columns (part of a hit's identity); only groups with more than
+    ``min_hits`` hits and a rate above ``min_rate`` (when given) are returned.
     """
+    by = list(by)
     hits = (
         events.where(F.col(user).isNotNull() & F.col(ts).isNotNull())
-        .select(user, ts, step, F.to_date(F.col(ts)).alias("_day"))
+        .select(user, ts, step, *by, F.to_date(F.col(ts)).alias("_day"))
         .distinct()
     )
     bounds = hits.groupBy(user, "_day").agg(
@@ -34,15 +39,14 @@ def funnel_conversion(
         F.max(F.when(F.col(step) == F.lit(target), F.col(ts))).alias("_last_target"),
     )
     joined = hits.join(bounds, [user, "_day"])
-    counted = joined.groupBy(step).agg(
+    counted = joined.groupBy(*by, step).agg(
         F.count_if(F.col(ts) < F.col("_last")).cast("bigint").alias("hits"),
         F.count_if(F.col(ts) < F.col("_last_target")).cast("bigint").alias("_converted"),
     )
-    return (
-        counted.where(F.col("hits") > 0)
-        .select(step, "hits", (F.col("_converted") / F.col("hits")).cast("double").alias("conversion_rate"))
-        .where((F.col("conversion_rate") > 0) & (F.col("hits") > min_hits))
+    out = counted.where(F.col("hits") > F.lit(max(min_hits, 0))).select(
+        *by, step, "hits", (F.col("_converted") / F.col("hits")).cast("double").alias("conversion_rate")
     )
+    return out.where(F.col("conversion_rate") > F.lit(min_rate)) if min_rate is not None else out
 
 
 def grouping_sets_dashboard(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from patternworks.functions.columns import ACTOR_TIERS
 from patternworks.operators import dimensions as dim
-from patternworks.plans.common import load, run_steps, scratch, span
+from patternworks.plans.common import load, materialize, run_steps, scratch, span
 from patternworks.sources.sinks import overwrite_table, read_partition, write_partitions
 
 ACTOR_COLS = ["actorid", "actor", "current_year", "films", "quality_class", "is_active"]
@@ -27,7 +27,8 @@ def actor_films(spark: SparkSession, data_dir: str) -> DataFrame:
 def actors_cumulative_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly cumulative actors table, advanced one year per step, one partition per year."""
     work = scratch(spark, "actors")
-    films = actor_films(spark, data_dir)
+    # the source rows are de-duplicated once and written by year, so each step reads one partition
+    films = materialize(actor_films(spark, data_dir), f"{work}/actor_films", ["year"])
     first, last = span(films, "year")
     return run_steps(
         spark,

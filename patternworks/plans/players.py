@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from patternworks.functions.columns import PLAYER_TIERS
 from patternworks.operators import dimensions as dim
 from patternworks.operators.quality import check_constraints, violating_rows
-from patternworks.plans.common import load, run_steps, scratch, span
+from patternworks.plans.common import load, materialize, run_steps, scratch, span
 from patternworks.sources.sinks import overwrite_table, read_partition, write_partitions
 from patternworks.sources.tables import SCHEMAS, sql_over_views
 
@@ -40,7 +40,8 @@ def player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def players_cumulative_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly cumulative players table, advanced one season per step, one partition per season."""
     work = scratch(spark, "players")
-    seasons = player_seasons(spark, data_dir)
+    # the source rows are de-duplicated once and written by season, so each step reads one partition
+    seasons = materialize(player_seasons(spark, data_dir), f"{work}/player_seasons", ["season"])
     first, last = span(seasons, "season")
     return run_steps(
         spark,

@@ -45,6 +45,20 @@ HAVING count(*) FILTER (WHERE converted) > 0 AND count(*) > 100
 _DEVICE_TYPES = ["browser_type", "os_type", "device_type"]
 
 
+def referrer_funnel_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The funnel to the target page per traffic source and URL, to compare sources.
+
+    A hit is a distinct (user, time, URL, source); every source and URL with a hit that
+    has a later same-day row is returned, without thresholds.
+    """
+    events = load(spark, data_dir, "web_events").withColumn(
+        "referrer_class", classify_referrer(F.col("referrer"))
+    )
+    return patterns.funnel_conversion(
+        events, "user_id", "event_time", "url", FUNNEL_TARGET, min_hits=0, by=["referrer_class"], min_rate=None
+    ).select("referrer_class", "url", "hits", "conversion_rate")
+
+
 def _events_with_devices(spark: SparkSession, data_dir: str, columns=tuple(_DEVICE_TYPES)) -> DataFrame:
     """Events whose device is in the catalogue, with the named device columns."""
     events = load(spark, data_dir, "web_events")
@@ -94,6 +108,19 @@ def _referrer_case_sql(col: str) -> str:
     return f"CASE {whens} ELSE {col} END"
 
 
+REFERRER_FUNNEL_BY_SOURCE_SQL = f"""
+WITH h AS (SELECT DISTINCT user_id, event_time, url, {_referrer_case_sql('referrer')} AS referrer_class
+           FROM web_events WHERE user_id IS NOT NULL AND event_time IS NOT NULL),
+pairs AS (SELECT a.referrer_class, a.user_id, a.event_time, a.url, bool_or(b.url = '/api/v1/user') AS converted
+          FROM h a JOIN h b ON a.user_id = b.user_id
+                           AND CAST(a.event_time AS DATE) = CAST(b.event_time AS DATE)
+                           AND b.event_time > a.event_time
+          GROUP BY a.referrer_class, a.user_id, a.event_time, a.url)
+SELECT referrer_class, url, CAST(count(*) AS BIGINT) AS hits,
+       CAST(count(*) FILTER (WHERE converted) AS DOUBLE) / count(*) AS conversion_rate
+FROM pairs GROUP BY referrer_class, url
+"""
+
 REFERRER_CLASSIFICATION_SQL = f"""
 SELECT referrer, {_referrer_case_sql('referrer')} AS referrer_class, CAST(count(*) AS BIGINT) AS hits
 FROM web_events GROUP BY referrer
@@ -277,7 +304,7 @@ def web_events_partitioned_write(spark: SparkSession, data_dir: str) -> DataFram
     name = f"web_events_by_date_{work.rsplit('-', 1)[-1]}"
     spark.sql("CREATE DATABASE IF NOT EXISTS patternworks")
     path = f"{work}/web_events_by_date"
-    if not spark.catalog.tableExists(name, "patternworks"):
+    if not spark.catalog.tableExists(f"patternworks.{name}"):
         create_table_as(spark, events.where(F.lit(False)), name, path, ("event_date",), namespace="patternworks")
     write_partitions(events, path, ["event_date"])
     spark.sql(f"REFRESH TABLE patternworks.{name}")
