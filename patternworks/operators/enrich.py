@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patternworks.sources.sinks import broadcast_if_small
+
 
 def enrich_events(
     events: DataFrame,
@@ -23,11 +25,13 @@ def enrich_events(
     defaults: dict[str, str] | None = None,
     upper: Sequence[str] = (),
     require: Sequence[str] = (),
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Inner-join events to a dimension, dropping rows with a NULL in ``require``.
 
     ``defaults`` replaces NULL in the named event columns; ``upper`` upper-cases the named
-    dimension columns (NULL stays NULL).
+    dimension columns (NULL stays NULL). With ``max_broadcast_rows`` the dimension is
+    broadcast explicitly when its row count is within that bound.
     """
     defaults = defaults or {}
     cond = None
@@ -35,7 +39,11 @@ def enrich_events(
         term = F.col(c).isNotNull()
         cond = term if cond is None else cond & term
     ev = events.where(cond) if cond is not None else events
-    joined = ev.join(dim.select(on, *dim_cols), on, "inner")
+    right = dim.select(on, *dim_cols)
+    if max_broadcast_rows is not None:
+        joined = broadcast_enrich(ev, [(right, on, "inner")], max_broadcast_rows)
+    else:
+        joined = ev.join(right, on, "inner")
     cols = []
     for c in event_cols:
         col = F.col(c)
@@ -48,6 +56,21 @@ def enrich_events(
     return joined.select(*cols)
 
 
+def broadcast_enrich(
+    fact: DataFrame, dims: Sequence[tuple[DataFrame, str, str]], max_rows: int = 1_000_000
+) -> DataFrame:
+    """Join a fact to dimensions, broadcasting each dimension whose row count is within ``max_rows``.
+
+    This works even where automatic broadcasting is switched off. A larger dimension falls
+    back to a shuffled join. ``dims`` holds (dimension, key, join type) triples.
+    """
+    out = fact
+    for dim, on, how in dims:
+        side, _ = broadcast_if_small(dim, max_rows)
+        out = out.join(side, on, how)
+    return out
+
+
 def enrich_events_left(
     events: DataFrame,
     dim: DataFrame,

@@ -12,8 +12,9 @@ from patternworks.plans.common import load, scratch, unique_devices
 from patternworks.sources.sinks import (
     create_table_as,
     overwrite_table,
+    insert_partitions,
     table_file_stats,
-    write_partitions,
+    with_time_grain,
     write_sorted,
 )
 
@@ -163,6 +164,8 @@ FROM w WHERE total_cumulative_sum > 500
 """
 
 _EVENT_COLS = ["url", "referrer", "user_id", "device_id", "host", "event_time"]
+# The device catalogue is broadcast explicitly up to this many rows (four columns, a few tens of MB).
+DEVICE_BROADCAST_ROWS = 500_000
 
 
 def enrich_events_devices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,6 +180,7 @@ def enrich_events_devices(spark: SparkSession, data_dir: str) -> DataFrame:
         defaults={"referrer": "unknown"},
         upper=["browser_type"],
         require=["user_id", "device_id"],
+        max_broadcast_rows=DEVICE_BROADCAST_ROWS,
     ).select(*_EVENT_COLS, "browser_type", "os_type", "device_type")
 
 
@@ -300,15 +304,15 @@ WHERE url IS NOT NULL AND host IS NOT NULL AND event_time IS NOT NULL
 def web_events_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write events to a catalog table partitioned by event date and count rows per partition read back."""
     work = scratch(spark, "web_events_by_date")
-    events = load(spark, data_dir, "web_events").withColumn("event_date", F.to_date("event_time"))
-    name = f"web_events_by_date_{work.rsplit('-', 1)[-1]}"
-    spark.sql("CREATE DATABASE IF NOT EXISTS patternworks")
-    path = f"{work}/web_events_by_date"
-    if not spark.catalog.tableExists(f"patternworks.{name}"):
-        create_table_as(spark, events.where(F.lit(False)), name, path, ("event_date",), namespace="patternworks")
-    write_partitions(events, path, ["event_date"])
-    spark.sql(f"REFRESH TABLE patternworks.{name}")
-    back = spark.read.schema(events.schema).parquet(path)
+    events = with_time_grain(load(spark, data_dir, "web_events"), "event_time", "day", "event_date")
+    table = f"patternworks.web_events_by_date_{work.rsplit('-', 1)[-1]}"
+    if not spark.catalog.tableExists(table):
+        create_table_as(
+            spark, events.where(F.lit(False)), table.split(".")[1], f"{work}/web_events_by_date", ("event_date",),
+            namespace="patternworks",
+        )
+    insert_partitions(spark, events, table)
+    back = spark.table(table)
     return back.groupBy("event_date").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
 
 

@@ -22,6 +22,36 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str] | tuple[s
     )
 
 
+def with_time_grain(df: DataFrame, time_col: str, grain: str = "day", column: str | None = None) -> DataFrame:
+    """``df`` with a partition column derived from a time grain of ``time_col`` (year, month or day).
+
+    The column is explicit (a date, or the first day of the month or year), so readers
+    prune on it.
+    """
+    name = column or f"event_{grain}"
+    if grain == "day":
+        derived = F.to_date(F.col(time_col))
+    elif grain in ("month", "year"):
+        derived = F.trunc(F.to_date(F.col(time_col)), grain)
+    else:
+        raise ValueError(f"unknown time grain: {grain}")
+    return df.withColumn(name, derived)
+
+
+def insert_partitions(spark: SparkSession, df: DataFrame, table: str) -> None:
+    """Insert into a partitioned catalog table, replacing only the partitions present in ``df``.
+
+    Columns are matched by position, so they are selected in the table's order first.
+    """
+    columns = spark.table(table).columns
+    (
+        df.select(*columns)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .insertInto(table, overwrite=True)
+    )
+
+
 def overwrite_table(df: DataFrame, path: str, columns: list[str] | None = None) -> None:
     """Replace the whole table at ``path``; ``columns`` fixes the stored column order."""
     out = df.select(*columns) if columns else df
