@@ -129,7 +129,7 @@ def actors_scd_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch(spark, "actors_scd_incremental")
     snaps, last = _compact_snapshots(spark, data_dir)
     snap_path = f"{work}/actor_snapshots"
-    write_partitions(snaps, snap_path, ["current_year"])
+    write_partitions(snaps, snap_path, ["current_year"], rebalance=True)
     snap_schema = snaps.schema
     first = span(spark.read.schema(snap_schema).parquet(snap_path), "current_year")[0]
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patternworks.session import work_dir
-from patternworks.sources.sinks import read_partition, write_partitions
+from patternworks.sources.sinks import read_partition, rebalanced, write_partitions
 from patternworks.sources.tables import read_table
 
 
@@ -31,7 +31,8 @@ def unique_devices(spark: SparkSession, data_dir: str, columns: Sequence[str] |
 
 def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back: cuts lineage and survives executor loss."""
-    writer = df.write.mode("overwrite")
+    out = rebalanced(df, list(partition_by)) if partition_by else df
+    writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

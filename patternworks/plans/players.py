@@ -75,7 +75,7 @@ def players_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     seasons = player_seasons(spark, data_dir)
     last = span(seasons, "season")[1]
     snapshots = _players_backfill(seasons, last)
-    write_partitions(snapshots, f"{work}/players", ["current_season"])
+    write_partitions(snapshots, f"{work}/players", ["current_season"], rebalance=True)
     return spark.read.schema(snapshots.schema).parquet(f"{work}/players").select(*PLAYER_COLS)
 
 
@@ -220,7 +220,7 @@ def players_scd_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch(spark, "players_scd_incremental")
     snaps, last = _compact_snapshots(spark, data_dir)
     snap_path = f"{work}/player_snapshots"
-    write_partitions(snaps, snap_path, ["current_season"])
+    write_partitions(snaps, snap_path, ["current_season"], rebalance=True)
     snap_schema = snaps.schema
     first = span(spark.read.schema(snap_schema).parquet(snap_path), "current_season")[0]
 

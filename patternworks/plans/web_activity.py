@@ -362,7 +362,7 @@ def monthly_site_hits_slot_sums(spark: SparkSession, data_dir: str) -> DataFrame
         3,
         ["num_hits_first_day", "num_hits_second_day", "num_hits_third_day"],
     )
-    write_partitions(sums, f"{work}/monthly_slot_sums", ["date_partition"])
+    write_partitions(sums, f"{work}/monthly_slot_sums", ["date_partition"], rebalance=True)
     return spark.read.parquet(f"{work}/monthly_slot_sums").select(
         "month_start", "num_hits_first_day", "num_hits_second_day", "num_hits_third_day"
     )

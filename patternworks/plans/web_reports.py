@@ -311,7 +311,7 @@ def web_events_partitioned_write(spark: SparkSession, data_dir: str) -> DataFram
             spark, events.where(F.lit(False)), table.split(".")[1], f"{work}/web_events_by_date", ("event_date",),
             namespace="patternworks",
         )
-    insert_partitions(spark, events, table)
+    insert_partitions(spark, events, table, ["event_date"])
     back = spark.table(table)
     return back.groupBy("event_date").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
 

@@ -12,8 +12,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...]) -> None:
-    """Write ``df`` under ``path`` partitioned by ``partition_by``, replacing only its partitions."""
+def rebalanced(df: DataFrame, partition_by: list[str] | tuple[str, ...]) -> DataFrame:
+    """Rows grouped by partition value before a partitioned write, in evenly sized tasks.
+
+    Without this, every input task would write one file into every partition it touches
+    (tasks × partition values files). The rebalance hint shuffles on the partition
+    columns, and adaptive execution splits a large partition value over several tasks and
+    merges small ones, so each value gets a few well-sized files.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
+def write_partitions(
+    df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...], rebalance: bool = False
+) -> None:
+    """Write ``df`` under ``path`` partitioned by ``partition_by``, replacing only its partitions.
+
+    Pass ``rebalance`` when ``df`` spans many partition values (see ``rebalanced``).
+    """
+    if rebalance:
+        df = rebalanced(df, partition_by)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -38,14 +56,15 @@ def with_time_grain(df: DataFrame, time_col: str, grain: str = "day", column: st
     return df.withColumn(name, derived)
 
 
-def insert_partitions(spark: SparkSession, df: DataFrame, table: str) -> None:
+def insert_partitions(spark: SparkSession, df: DataFrame, table: str, partition_by: list[str]) -> None:
     """Insert into a partitioned catalog table, replacing only the partitions present in ``df``.
 
     Columns are matched by position, so they are selected in the table's order first.
     """
     columns = spark.table(table).columns
     (
-        df.select(*columns)
+        rebalanced(df, partition_by)
+        .select(*columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .insertInto(table, overwrite=True)
