@@ -1,0 +1 @@
+"""DataFrame -> DataFrame operators: activity facts, dimensions, graph, patterns, enrichment, experiments, quality."""

@@ -1,0 +1 @@
+"""Jobs: one function per query, taking a SparkSession and the folder of source tables."""

@@ -1,0 +1 @@
+"""Declared table schemas and readers, CSV ingest, and table writers (partitioned, bucketed, sorted)."""
