@@ -31,6 +31,33 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     )
 
 
+def recommended_settings(
+    input_bytes: int, total_cores: int, bytes_per_shuffle_partition: int = 1 << 30, max_shuffle_partitions: int = 100_000
+) -> dict[str, str]:
+    """Session settings sized for a job that reads about ``input_bytes`` on ``total_cores`` cores.
+
+    Shuffles start with about one partition per ``bytes_per_shuffle_partition`` of input
+    (after filters, projection and map-side partial aggregation, the shuffled data is far
+    smaller than the input). That count is at least two waves of tasks and at most
+    ``max_shuffle_partitions``, beyond which tracking shuffle blocks costs more than it
+    saves. Adaptive execution then coalesces partitions to about 128 MB, splits skewed
+    join and rebalance partitions, and re-plans joins from measured sizes. Scans read
+    128 MB splits. The jobs never set these themselves; apply them when building the
+    session.
+    """
+    wanted = -(-input_bytes // bytes_per_shuffle_partition)
+    shuffle = min(max(2 * total_cores, wanted), max(max_shuffle_partitions, 2 * total_cores))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 << 20),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": str(128 << 20),
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by the session's checkpoint setting.
 
