@@ -81,3 +81,13 @@ def test_conform_fails_on_uncastable_value(spark):
     accepted, _ = conform_schema(df, [("url", "string", True), ("user_id", "bigint", False)])
     with pytest.raises(PySparkException):
         accepted.collect()
+
+
+def test_recommended_settings_scale_with_input():
+    from patternworks.session import recommended_settings
+
+    small = recommended_settings(10**9, 8)
+    large = recommended_settings(100 * 2**40, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert large["spark.sql.shuffle.partitions"] == "100000"
+    assert large["spark.sql.adaptive.enabled"] == "true"
