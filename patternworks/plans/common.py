@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from patternworks.session import work_dir
 from patternworks.sources.sinks import read_partition, rebalanced, write_partitions
@@ -55,6 +56,31 @@ def date_range(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
 
+def advance_period(
+    spark: SparkSession,
+    table: str,
+    part_col: str,
+    period,
+    previous_period,
+    step: Callable[[DataFrame | None, object], DataFrame],
+    columns: Sequence[str],
+    schema: StructType | None = None,
+) -> StructType:
+    """One step of a partitioned snapshot table: read the previous period's partition, write this one.
+
+    The previous partition is read from its own folder with the step's output schema, so
+    nothing else in the table is listed; when the table or that partition does not exist
+    yet, the step starts from nothing. Only ``period``'s partition is replaced, so rerunning
+    a period is idempotent. Returns the table's schema, which callers may pass back in.
+    """
+    schema = schema or step(None, period).select(*columns).schema
+    prev_df = None
+    if previous_period is not None:
+        prev_df = read_partition(spark, table, schema, part_col, previous_period)
+    write_partitions(step(prev_df, period).select(*columns), table, [part_col])
+    return schema
+
+
 def run_steps(
     spark: SparkSession,
     table: str,
@@ -67,24 +93,17 @@ def run_steps(
     """Advance a partitioned snapshot table one period at a time and return the whole table.
 
     For each period the step reads the previous period's partition (``previous(p)``, by
-    default the prior entry of ``periods``) and writes period ``p`` as its own partition,
-    replacing only that partition, so rerunning a period is idempotent. Every step's input
-    is a written partition, so plans stay one step long.
+    default the prior entry of ``periods``) and writes period ``p`` as its own partition
+    (see ``advance_period``). Every step's input is a written partition, so plans stay one
+    step long.
     """
-    schema = None
+    if not periods:
+        raise ValueError("no periods to load")
     prior = None
+    schema = None
     for p in periods:
-        prev_key = previous(p) if previous else prior
-        prev_df = None
-        if prev_key is not None and schema is not None:
-            prev_df = read_partition(spark, table, schema, part_col, prev_key)
-        out = step(prev_df, p).select(*columns)
-        if schema is None:
-            schema = out.schema
-        write_partitions(out, table, [part_col])
+        schema = advance_period(spark, table, part_col, p, previous(p) if previous else prior, step, columns, schema)
         prior = p
-    if schema is None:
-        raise ValueError("no periods to load")
     return spark.read.schema(schema).parquet(table).select(*columns)
 
 

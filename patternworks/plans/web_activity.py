@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from patternworks.operators import activity as act
 from patternworks.plans.common import (
+    advance_period,
     date_range,
     distinct_values,
     load,
@@ -28,6 +29,17 @@ from patternworks.plans.common import (
 from patternworks.sources.sinks import read_partition, write_partitions
 
 
+GROWTH_COLS = [
+    "user_id",
+    "date",
+    "first_active_date",
+    "last_active_date",
+    "daily_active_state",
+    "weekly_active_state",
+    "dates_active",
+]
+
+
 def _identified_days(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
     """Distinct (user_id, date) of events with a user and a time, written partitioned by date."""
     events = load(spark, data_dir, "web_events")
@@ -49,6 +61,38 @@ def users_cumulated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _events_of_day(spark: SparkSession, data_dir: str, day: dt.date) -> DataFrame:
+    """Events whose time falls on ``day``, as a half-open time range the scan can skip row groups by."""
+    start = dt.datetime.combine(day, dt.time())
+    end = start + dt.timedelta(days=1)
+    t = F.col("event_time")
+    return load(spark, data_dir, "web_events").where((t >= F.lit(start)) & (t < F.lit(end)))
+
+
+def users_cumulated_day(spark: SparkSession, data_dir: str, table: str, day: dt.date) -> None:
+    """The daily job behind users_cumulated: advance the table at ``table`` by one day.
+
+    Reads the partition of the day before and that day's events only, and replaces the
+    partition of ``day``.
+    """
+    today = act.active_days(_events_of_day(spark, data_dir, day), ["user_id"])
+    advance_period(
+        spark, table, "date", day, day - dt.timedelta(days=1),
+        lambda prev, d: act.cumulate_dates(prev, today, ["user_id"], d),
+        ["user_id", "date", "dates_active"],
+    )
+
+
+def users_growth_accounting_day(spark: SparkSession, data_dir: str, table: str, day: dt.date) -> None:
+    """The daily job behind users_growth_accounting: advance the lifecycle table by one day."""
+    today = act.active_days(_events_of_day(spark, data_dir, day), ["user_id"])
+    advance_period(
+        spark, table, "date", day, day - dt.timedelta(days=1),
+        lambda prev, d: act.growth_accounting_step(prev, today, "user_id", d),
+        GROWTH_COLS,
+    )
+
+
 USERS_CUMULATED_LOAD_SQL = """
 WITH d AS (SELECT DISTINCT user_id, CAST(event_time AS DATE) AS dt FROM web_events
            WHERE user_id IS NOT NULL AND event_time IS NOT NULL),
@@ -409,15 +453,7 @@ def growth_accounting_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         "date",
         date_range(first, last),
         lambda prev, d: act.growth_accounting_step(prev, days.where(F.col("date") == F.lit(d)), "user_id", d),
-        [
-            "user_id",
-            "date",
-            "first_active_date",
-            "last_active_date",
-            "daily_active_state",
-            "weekly_active_state",
-            "dates_active",
-        ],
+        GROWTH_COLS,
     )
 
 

@@ -145,3 +145,24 @@ def test_retention_curve_day_zero_is_all_active(spark):
     assert curve[0].pct_active == 1.0 and curve[0].number_of_users == 2
     assert curve[2].number_of_users == 1 and curve[2].pct_active == 1.0
     assert curve[1].pct_active == 0.0
+
+
+def test_daily_jobs_advance_an_existing_table(spark, data_root):
+    from oracle import assert_same_rows, duck, duck_rows, spark_rows
+    from patternworks.plans import web_activity as wa
+    from patternworks.session import work_dir
+
+    data_dir = f"{data_root}/sf0.001"
+    con = duck(data_dir)
+    first = duck_rows(con, "SELECT min(CAST(event_time AS DATE)) FROM web_events WHERE user_id IS NOT NULL")[0][0]
+    work = work_dir(spark, "test_daily_jobs")
+    days = [first + dt.timedelta(days=i) for i in range(3)]
+    for d in days + [days[1]]:  # the second day is run again at the end: nothing may change
+        wa.users_cumulated_day(spark, data_dir, f"{work}/users_cumulated", d)
+        wa.users_growth_accounting_day(spark, data_dir, f"{work}/growth", d)
+    got = spark_rows(spark.read.parquet(f"{work}/users_cumulated").select("user_id", "date", "dates_active"))
+    want = duck_rows(con, f"SELECT * FROM ({wa.USERS_CUMULATED_LOAD_SQL}) WHERE date <= DATE '{days[-1]}'")
+    assert_same_rows(got, want, "users_cumulated")
+    got = spark_rows(spark.read.parquet(f"{work}/growth").select(*wa.GROWTH_COLS))
+    want = duck_rows(con, f"SELECT * FROM ({wa.GROWTH_ACCOUNTING_DAILY_SQL}) WHERE date <= DATE '{days[-1]}'")
+    assert_same_rows(got, want, "growth")
