@@ -66,7 +66,9 @@ def _events_of_day(spark: SparkSession, data_dir: str, day: dt.date) -> DataFram
     start = dt.datetime.combine(day, dt.time())
     end = start + dt.timedelta(days=1)
     t = F.col("event_time")
-    return load(spark, data_dir, "web_events").where((t >= F.lit(start)) & (t < F.lit(end)))
+    # bounds as wall-clock text cast to timestamp_ntz, like the column: no time zone enters
+    lo, hi = (F.lit(x.isoformat(sep=" ")).cast("timestamp_ntz") for x in (start, end))
+    return load(spark, data_dir, "web_events").where((t >= lo) & (t < hi))
 
 
 def users_cumulated_day(spark: SparkSession, data_dir: str, table: str, day: dt.date) -> None:
