@@ -31,16 +31,33 @@ def assign_variants(
     experiment: str,
     weights: Sequence[tuple[str, int]] = (("control", 50), ("test", 50)),
     buckets: int = 10000,
+    params: dict[str, dict[str, str]] | None = None,
+    defaults: dict[str, str] | None = None,
 ) -> DataFrame:
-    """One row per distinct unit with its stable bucket and variant."""
+    """One row per distinct unit with its stable bucket and variant.
+
+    With ``params`` (variant -> parameter values) a ``params`` map column carries each
+    unit's parameters, with ``defaults`` filling any parameter its variant does not set.
+    """
     bucket = hash_bucket(F.lit(experiment), F.col(unit), buckets)
-    return (
+    out = (
         units.where(F.col(unit).isNotNull())
         .select(unit)
         .distinct()
         .select(unit, F.lit(experiment).alias("experiment"), bucket.alias("bucket"))
         .withColumn("variant", variant_of(F.col("bucket"), weights, buckets))
     )
+    if params is None:
+        return out
+    names = sorted({k for p in params.values() for k in p} | set(defaults or {}))
+    expr = None
+    for variant, values in params.items():
+        merged = {**(defaults or {}), **values}
+        entries = [x for n in names for x in (F.lit(n), F.lit(merged.get(n)).cast("string"))]
+        cond = F.col("variant") == F.lit(variant)
+        expr = F.when(cond, F.create_map(*entries)) if expr is None else expr.when(cond, F.create_map(*entries))
+    fallback = F.create_map(*[x for n in names for x in (F.lit(n), F.lit((defaults or {}).get(n)).cast("string"))])
+    return out.withColumn("params", expr.otherwise(fallback))
 
 
 def unit_metrics(events: DataFrame, unit: str, flags: dict[str, Column]) -> DataFrame:

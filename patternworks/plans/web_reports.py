@@ -77,7 +77,8 @@ def device_grouping_sets_dashboard(spark: SparkSession, data_dir: str) -> DataFr
         ["os_type__device_type__browser", "browser_type", "device_type", "os_type"],
     )
     cols = ["aggregation_level", *dims, "number_of_hits"]
-    overwrite_table(board, f"{work}/device_hits_dashboard", cols)
+    # one row per device combination and per value: small, so it is stored busiest first
+    overwrite_table(board.orderBy(F.col("number_of_hits").desc()), f"{work}/device_hits_dashboard", cols)
     return spark.read.parquet(f"{work}/device_hits_dashboard").select(*cols)
 
 

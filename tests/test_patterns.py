@@ -106,3 +106,14 @@ def test_constraints_and_conformance(spark):
     accepted, rejected = conform_schema(df, [("k", "string", True), ("v", "bigint", True)])
     assert accepted.count() == 2
     assert [r.failed_field for r in rejected.collect()] == ["v"]
+
+
+def test_assignment_parameters_with_defaults(spark):
+    units = spark.createDataFrame([(i,) for i in range(40)], "user_id bigint")
+    rows = ex.assign_variants(
+        units, "user_id", "button_color_v3", params={"test": {"color": "blue"}, "control": {}},
+        defaults={"color": "gray", "size": "m"},
+    ).collect()
+    for r in rows:
+        assert r.params == ({"color": "blue", "size": "m"} if r.variant == "test" else {"color": "gray", "size": "m"})
+    assert {r.variant for r in rows} == {"control", "test"}
