@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patternworks.llm.minimizers import flat, gram_hashes, merged, word_codes, words_of
+from patternworks.llm.minimizers import flat, gram_hashes, merged, utf8, word_codes, words_of
 
 #: Test text that one broadcast set is built from. Larger test sets are scanned for in several blocks.
 BLOCK_BYTES = 32 << 20
@@ -68,20 +68,24 @@ def contamination(docs: DataFrame, tests: DataFrame, text_col: str = "text", ite
     tests = tests.select(F.col(item_col).cast("string").alias("item"), F.col(test_col).cast("string").alias("text")).dropna()
     size = tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK_BYTES
-    result = docs.select(F.struct("*").alias("document"), F.lit(0).alias("words"), F.array().cast("array<struct<start:int,end:int>>").alias("hits"), F.array().cast("array<string>").alias("items"))
+    result = docs.select(F.struct("*").alias("document"), F.lit(0).alias("words"), F.array().cast("array<struct<start:int,end:int>>").alias("hits"), F.array().cast("array<string>").alias("items"), F.lit("").alias("kept"))
     for block in range(blocks):
         rows = tests.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).collect()
         windows = docs.sparkSession.sparkContext.broadcast(Windows([r.item for r in rows], [r.text for r in rows], length))
         result = _scan(result, windows, text_col)
-    return _cut(result, text_col)
+    return result
 
 
 def _scan(result: DataFrame, windows, text_col: str) -> DataFrame:
-    """Adds one block's windows to the hits and items found so far."""
+    """Adds one block's windows to the hits and items found so far, and cuts the hits out."""
+    schema = result.schema
+    for field in schema:
+        field.nullable = True
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, starts, ends, bounds = words_of(batch.column("document").field(text_col).cast(pa.string()))
+            texts = batch.column("document").field(text_col).cast(pa.string())
+            data, starts, ends, bounds = words_of(texts)
             found = windows.value.hits(data, starts, ends, bounds)
             row, (start, end) = flat(batch.column("hits"))
             new = np.array([x[:3] for x in found], np.int64).reshape(-1, 3)
@@ -89,23 +93,14 @@ def _scan(result: DataFrame, windows, text_col: str) -> DataFrame:
             items = [set(x) for x in batch.column("items").to_pylist()]
             for text, _, _, own in found:
                 items[text].update(own)
-            at = pa.array(np.searchsorted(row, np.arange(len(bounds))).astype(np.int32))
+            kept, at, offsets = texts.to_pylist(), np.searchsorted(row, np.arange(len(bounds))).astype(np.int32), utf8(texts)[1]
+            for i in np.unique(row).tolist():
+                own = slice(at[i], at[i + 1])
+                edges = np.column_stack((starts[bounds[i] + start[own]], ends[bounds[i] + end[own] - 1])).ravel() - offsets[i]
+                raw = kept[i].encode()
+                kept[i] = b"".join(raw[a:b] for a, b in zip([0, *edges[1::2].tolist()], [*edges[::2].tolist(), len(raw)])).decode()
             spans = pa.StructArray.from_arrays([pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))], ["start", "end"])
-            columns = [batch.column("document"), pa.array(np.diff(bounds).astype(np.int32)), pa.ListArray.from_arrays(at, spans), pa.array([sorted(x) for x in items], pa.list_(pa.string()))]
-            yield pa.RecordBatch.from_arrays(columns, ["document", "words", "hits", "items"])
+            columns = [batch.column("document"), pa.array(np.diff(bounds).astype(np.int32)), pa.ListArray.from_arrays(pa.array(at), spans), pa.array([sorted(x) for x in items], pa.list_(pa.string())), pa.array(kept, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["document", "words", "hits", "items", "kept"])
 
-    return result.mapInArrow(scan, result.schema)
-
-
-def _cut(result: DataFrame, text_col: str) -> DataFrame:
-    """Adds ``kept``. Only texts with hits need their words found again."""
-    text = F.col("document").getField(text_col).cast("string")
-
-    @F.udf("string")
-    def without(text: str, hits: list) -> str:
-        raw = text.encode()
-        _, starts, ends, _ = words_of(pa.array([text]))
-        edges = [0, *(x for a, b in hits for x in (int(starts[a]), int(ends[b - 1]))), len(raw)]
-        return b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])).decode()
-
-    return result.withColumn("kept", F.when(F.size("hits") > 0, without(text, "hits")).otherwise(text))
+    return result.mapInArrow(scan, schema)
