@@ -66,12 +66,10 @@ def train(texts: list[str | None], toxic: list[int], steps: int = 200, rate: flo
     toxic = np.asarray(toxic, bool)
     if toxic.all() or not toxic.any():  # nothing to tell apart
         return Model(np.zeros((0, DIMENSIONS)), np.zeros((DIMENSIONS, 2)), np.zeros(2), np.full(1 << BITS, -1, np.int32))
-    parts = []
-    for i, text in enumerate(texts):
-        buckets, times = np.unique(subwords([text])[1], return_counts=True)
-        parts.append((np.full(len(buckets), i), buckets, times))
-    text, bucket, times = (np.concatenate(x) for x in zip(*parts))
-    inside = [np.bincount(bucket[toxic[text] == x], minlength=1 << BITS) for x in (False, True)]
+    # Each text is read twice, so that only the n-grams worth an embedding are ever held.
+    inside = np.zeros((2, 1 << BITS), np.int32)
+    for text, label in zip(texts, toxic.astype(int).tolist()):
+        inside[label, np.unique(subwords([text])[1])] += 1
     sizes = [max(1, (~toxic).sum()), max(1, toxic.sum())]
     overall = (inside[0] + inside[1]) / len(texts)
     error = np.sqrt(overall * (1 - overall) * (1 / sizes[0] + 1 / sizes[1])) + 1e-9
@@ -79,8 +77,11 @@ def train(texts: list[str | None], toxic: list[int], steps: int = 200, rate: flo
     row = np.full(1 << BITS, -1, np.int32)
     row[known] = np.arange(len(known))
 
-    kept = row[bucket] >= 0
-    text, gram, times = text[kept], row[bucket[kept]], times[kept]
+    parts, wanted = [], row >= 0
+    for i, text in enumerate(texts):
+        grams, times = np.unique(row[subwords([text], wanted)[1]], return_counts=True)
+        parts.append((np.full(len(grams), i), grams, times))
+    text, gram, times = (np.concatenate(x) for x in zip(*parts))
     share = times / (np.bincount(text, times, len(texts)) + SILENT)[text]
     target = np.column_stack((~toxic, toxic)).astype(float)
     random = np.random.default_rng(seed)
