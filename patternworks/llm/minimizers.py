@@ -73,7 +73,7 @@ def last_minima(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def runs(codes: np.ndarray, bounds: np.ndarray, window: int, gram: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Runs of the texts whose codes lie between ``bounds``, as arrays (text, gram, content, first, last).
+    """Runs of the texts whose codes (or plain bytes) lie between ``bounds``, as arrays (text, gram, content, first, last).
 
     ``gram`` is the hash of the shared minimizer gram, ``content`` a hash of all codes that the
     run's windows cover, and ``first`` and ``last`` are window starts within the text. Each start
@@ -84,6 +84,8 @@ def runs(codes: np.ndarray, bounds: np.ndarray, window: int, gram: int) -> Itera
     cuts = np.unique(np.concatenate((bounds[:-1][full], bounds[1:][full] - window + 1)))
     for begin in range(0, len(codes) - window + 1, BLOCK):
         part = codes[begin:begin + BLOCK + window - 1]
+        if part.dtype == np.uint8:
+            part = BYTE_CODES[part]
         hashes = gram_hashes(part, gram)
         at = last_minima(hashes, window - gram + 1)
         new = np.concatenate(([True], at[1:] != at[:-1]))

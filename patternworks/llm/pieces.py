@@ -31,7 +31,7 @@ UNIGRAM, BPE = 1, 2
 #: A word with the spaces before it. The mark itself is read as a space.
 WORDS = re.compile(f"[ {SPACE}]+[^ {SPACE}]*")
 #: Words that a worker remembers at most.
-REMEMBERED = 700_000
+REMEMBERED = 300_000
 
 
 def fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:

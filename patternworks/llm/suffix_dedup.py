@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patternworks.llm.minimizers import BASE, BYTE_CODES, flat, keyed, later, merged, mixed, repeated_runs, starts_of, utf8, window_runs
+from patternworks.llm.minimizers import BASE, flat, keyed, later, merged, mixed, repeated_runs, starts_of, utf8, window_runs
 
 #: Bytes of text whose suffixes are sorted at once, unless one group of runs is larger.
 SORTED_BYTES = 4 << 20
@@ -63,7 +63,7 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, length: int = 10
     Earlier means in a document with a smaller id, or before in the same document. The spans of
     a document may overlap.
     """
-    rows = window_runs(docs, id_col, text_col, lambda texts: _byte_codes(*utf8(texts)), length, gram, within=True)
+    rows = window_runs(docs, id_col, text_col, utf8, length, gram, within=True)
     marked = keyed(docs, id_col).join(repeated_runs(rows, within=True), "doc")
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,10 +143,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return rows.mapInArrow(cut, schema)
 
 
-def _byte_codes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return BYTE_CODES[data], bounds
-
-
 def _pieces(key: np.ndarray, doc: np.ndarray, start: np.ndarray, end: np.ndarray, text: bytes = b"", begin: np.ndarray | None = None) -> pa.RecordBatch:
     """Rows for the comparison: with their bytes, or without them if ``begin`` is not given and the span is settled."""
     data = [None] * len(doc) if begin is None else [text[i:j] for i, j in zip((begin + start).tolist(), (begin + end).tolist())]

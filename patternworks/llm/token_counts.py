@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 #: Characters of a chunk, of two chunks' overlap, and at a chunk's end whose words are not trusted.
 CHUNK, OVERLAP, MARGIN = 1 << 16, 1 << 10, 64
 #: Stretches whose counts a worker remembers at most.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 @lru_cache(maxsize=4)
