@@ -259,6 +259,12 @@ def month_end_arrays(daily: DataFrame, key: str, value: str = "hits", fill=None)
     )
 
 
+def padded(array: Column, size: int, element_type: str) -> Column:
+    """The array with zeros added up to ``size`` elements."""
+    missing = F.greatest(F.lit(size) - F.size(array), F.lit(0))
+    return F.concat(array, F.array_repeat(F.lit(0).cast(element_type), missing))
+
+
 def upsert_metric_slot(
     current: DataFrame | None,
     counts_today: DataFrame,
@@ -272,12 +278,17 @@ def upsert_metric_slot(
     ``current`` holds the month's rows (keys, month_start, one array column per metric);
     ``counts_today`` holds (keys, one value column per metric). Keys new this month are
     inserted, existing ones get the slot written by day index, so rerunning a day changes
-    nothing. Every row of the month is padded to today's slot.
+    nothing. Every row of the month is padded to its latest slot, also when an earlier day is
+    loaded again.
     """
     keys = list(keys)
     month = day.replace(day=1)
     slot = day.day
     today = counts_today.select(*keys, *[F.col(src).alias(f"_t_{arr}") for arr, src in metrics.items()])
+    latest = slot
+    if current is not None:
+        sizes = current.agg(*[F.max(F.size(arr)) for arr in metrics]).first()
+        latest = max(slot, *(x or 0 for x in sizes))
     if current is None:
         joined = today
         for arr in metrics:
@@ -285,7 +296,7 @@ def upsert_metric_slot(
     else:
         joined = current.select(*keys, *metrics.keys()).join(today, keys, "full_outer")
     cols = [
-        set_slot(F.col(arr), slot, F.coalesce(F.col(f"_t_{arr}"), F.lit(0)), element_type, 0).alias(arr)
+        padded(set_slot(F.col(arr), slot, F.coalesce(F.col(f"_t_{arr}"), F.lit(0)), element_type, 0), latest, element_type).alias(arr)
         for arr in metrics
     ]
     return joined.select(*keys, F.lit(month).cast("date").alias("month_start"), *cols)

@@ -83,21 +83,22 @@ def test_metric_slot_upsert_zero_fill_and_idempotent(spark):
     assert rerun.first().metric_array == [0.0, 0.0, 2.0, 0.0]
 
 
-def test_slot_sums_golden(spark):
-    df = spark.createDataFrame(
-        [("2023-03-01", [0, 1, 3], "2023-03-01"), ("2023-03-01", [1, 2, 3], "2023-03-01"),
-         ("2023-04-01", [], "2023-03-01"), ("2023-04-01", [4, 4, 4], "")],
-        "month_start string, hit_array array<bigint>, date_partition string",
-    )
-    out = act.sum_array_slots(
-        df.where(F.col("date_partition") == "2023-03-01"), ["month_start"], "hit_array", 3,
-        ["num_hits_first_day", "num_hits_second_day", "num_hits_third_day"],
-    )
-    expected = spark.createDataFrame(
-        [("2023-03-01", 1, 3, 6), ("2023-04-01", 0, 0, 0)],
-        "month_start string, num_hits_first_day bigint, num_hits_second_day bigint, num_hits_third_day bigint",
-    )
-    assertDataFrameEqual(out, expected)
+def test_slot_sums_count_missing_days_as_zero(spark):
+    """A month that is two days old has no third slot, and an idle day may be null."""
+    rows = [("new", [5, None]), ("new", [7, 2]), ("full", [1, 1, 1, 100])]
+    df = spark.createDataFrame(rows, "month string, hits array<bigint>")
+    out = act.sum_array_slots(df, ["month"], "hits", 3, ["d1", "d2", "d3"]).collect()
+    assert {r["month"]: (r["d1"], r["d2"], r["d3"]) for r in out} == {"new": (12, 2, 0), "full": (1, 1, 1)}
+
+
+def test_reloading_an_earlier_day_keeps_arrays_equally_long(spark):
+    """A user first seen while day 2 is loaded again gets as many slots as the rest of the month."""
+    def step(current, day, users):
+        counts = spark.createDataFrame([(u, 1) for u in users], "user_id bigint, hits bigint")
+        return act.upsert_metric_slot(current, counts, ["user_id"], D(2025, 1, day), {"site_hits": "hits"})
+
+    month = step(step(step(None, 2, [1]), 4, [1]), 2, [1, 9])
+    assert {r.user_id: r.site_hits for r in month.collect()} == {1: [0, 1, 0, 1], 9: [0, 1, 0, 0]}
 
 
 def test_growth_states_and_steps_equal_backfill(spark):

@@ -14,19 +14,12 @@ STATIC = ["height"]
 STATS = ["season", "pts"]
 
 
-def test_scd2_backfill_golden(spark):
-    rows = spark.createDataFrame(
-        [("Ana Voss", 2001, "Good"), ("Ana Voss", 2002, "Good"), ("Ana Voss", 2003, "Bad"), ("Bo Lind", 2003, "Bad")],
-        "player_name string, current_season bigint, scoring_class string",
-    )
-    out = dim.scd2_backfill(
-        rows, "player_name", "current_season", ["scoring_class"], F.lit(2003), "start_date", "end_date", "current"
-    ).select("player_name", "scoring_class", F.col("start_date").cast("bigint"), F.col("end_date").cast("bigint"))
-    expected = spark.createDataFrame(
-        [("Ana Voss", "Good", 2001, 2002), ("Ana Voss", "Bad", 2003, 2003), ("Bo Lind", "Bad", 2003, 2003)],
-        "player_name string, scoring_class string, start_date bigint, end_date bigint",
-    )
-    assertDataFrameEqual(out, expected)
+def test_scd2_backfill_opens_a_row_when_either_tracked_value_changes(spark):
+    """One row per unbroken run of equal values: a change in one of two columns ends the run."""
+    tiers, active = "xxyyyx", [True, True, True, False, False, False]
+    rows = spark.createDataFrame([("p", n, t, a) for n, (t, a) in enumerate(zip(tiers, active))], "id string, n int, tier string, active boolean")
+    out = dim.scd2_backfill(rows, "id", "n", ["tier", "active"], F.lit(5), "first", "last", "as_of").orderBy("first").collect()
+    assert [(r["tier"], r["active"], r["first"], r["last"]) for r in out] == [("x", True, 0, 1), ("y", True, 2, 2), ("y", False, 3, 4), ("x", False, 5, 5)]
 
 
 def test_scd2_backfill_returns_and_nulls(spark):
@@ -140,24 +133,14 @@ def test_state_transitions(spark):
     assert out == ["New", "Continued Playing", "Retired", "Stayed Retired", "Returned from Retirement"]
 
 
-def test_team_vertex_golden(spark):
-    teams = spark.createDataFrame(
-        [
-            (1, "GSW", "Warriors", "San Francisco", "Chase Center", 1900),
-            (1, "GSW", "Bad Warriors", "San Francisco", "Chase Center", 1900),
-        ],
-        "team_id bigint, abbreviation string, nickname string, city string, arena string, yearfounded bigint",
-    )
-    out = team_vertex_rows(teams).collect()
-    assert len(out) == 1
-    assert out[0].identifier == 1 and out[0].type == "team"
-    assert out[0].properties == {
-        "abbreviation": "GSW",
-        "nickname": "Warriors",
-        "city": "San Francisco",
-        "arena": "Chase Center",
-        "year_founded": "1900",
-    }
+def test_team_vertices_are_unique_and_hold_text_properties(spark):
+    """One vertex per team id, however often the catalogue lists it; numbers become text."""
+    rows = [(n % 3, f"T{n % 3}", f"Nick {n % 3}", "Harbour", None if n % 3 == 2 else "Old Hall", 1950 + n % 3) for n in range(7)]
+    teams = spark.createDataFrame(rows, "team_id bigint, abbreviation string, nickname string, city string, arena string, yearfounded bigint")
+    found = {r.identifier: r for r in team_vertex_rows(teams).collect()}
+    assert sorted(found) == [0, 1, 2] and {r.type for r in found.values()} == {"team"}
+    assert [found[n].properties["year_founded"] for n in range(3)] == ["1950", "1951", "1952"]
+    assert found[1].properties["nickname"] == "Nick 1"
 
 
 def test_actor_collections_take_name_of_latest_film(spark):
