@@ -28,8 +28,8 @@ SPACE = "▁"
 #: Kinds of pieces, and of models, by their numbers in the file.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
-#: A word with the spaces before it. The mark itself is read as a space.
-WORDS = re.compile(f"[ {SPACE}]+[^ {SPACE}]*")
+#: A word with the spaces before it, and a single one that ends the text. The mark itself is read as a space.
+WORDS = re.compile(rf"[ {SPACE}]+[^ {SPACE}]+(?:[ {SPACE}]\Z)?|[ {SPACE}]+")
 #: Words that a worker remembers at most.
 REMEMBERED = 300_000
 

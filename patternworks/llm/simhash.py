@@ -104,9 +104,8 @@ def links(fingerprint_nodes: DataFrame, distance: int) -> DataFrame:
     # points in between instead: two are within 2r bits exactly if some point is within r bits of both.
     crowded = grouped.where(F.col("count") > PAIRWISE).select("node", "bits").distinct()
     flips = F.array(F.lit(0).cast("long"), *(F.lit(1 << i if i < 63 else -(2**63)).cast("long") for i in range(64)))
-    point = F.col("bits")
     for _ in range(distance // 2):
-        crowded = crowded.select("node", F.explode(F.transform(flips, lambda flip, bits=point: bits.bitwiseXOR(flip))).alias("bits")).distinct()
+        crowded = crowded.select("node", F.explode(F.transform(flips, lambda flip: F.col("bits").bitwiseXOR(flip))).alias("bits")).distinct()
     met = crowded.groupBy("bits").agg(F.min("node").alias("b"), F.collect_list("node").alias("nodes")).where(F.size("nodes") > 1)
     return pairs.union(met.select(F.explode("nodes").alias("a"), "b").where("a <> b"))
 
