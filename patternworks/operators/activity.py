@@ -287,8 +287,9 @@ def upsert_metric_slot(
     today = counts_today.select(*keys, *[F.col(src).alias(f"_t_{arr}") for arr, src in metrics.items()])
     latest = slot
     if current is not None:
-        sizes = current.agg(*[F.max(F.size(arr)) for arr in metrics]).first()
-        latest = max(slot, *(x or 0 for x in sizes))
+        # All rows of a month are equally long, so any one tells its latest slot.
+        sizes = current.select(*[F.size(arr) for arr in metrics]).first() or ()
+        latest = max([slot, *sizes])
     if current is None:
         joined = today
         for arr in metrics:
