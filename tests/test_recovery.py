@@ -40,7 +40,7 @@ def test_records_of_two_topics_stay_apart(spark):
     time = dt.datetime(2025, 1, 1)
     raw = spark.createDataFrame([("a", 0, 1, time, value), ("b", 0, 1, time, value)], h.RAW_SCHEMA)
     ranges = spark.createDataFrame([(0, 2**32 - 1, "XX", "", "")], "range_start bigint, range_end bigint, country string, state string, city string")
-    assert h.geo_enrich(h.parse_hits(raw), h.prepare_ranges(ranges), list(h.RECORD_KEY)).count() == 2
+    assert h.geo_enrich(h.parse_hits(raw), h.prepare_ranges(ranges)).count() == 2
 
 
 def test_a_missed_period_stops_the_load(spark, tmp_path):
