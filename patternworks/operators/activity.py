@@ -434,6 +434,30 @@ def retention_curve(states: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def retention_from_days(days: DataFrame, key: str, end: dt.date | Column, date_col: str = "date") -> DataFrame:
+    """The retention curve straight from distinct (key, date) rows, up to ``end``.
+
+    Active users are counted by first date and days since. Each first date then adds its users to
+    all days it has reached by ``end``, so idle days never become rows of a user.
+    """
+    e = _date(end)
+    first = F.min(date_col).over(Window.partitionBy(key))
+    counts = days.where(F.col(date_col) <= e).select(first.alias("_first"), F.datediff(date_col, first).alias("_since"))
+    counts = counts.groupBy("_first", "_since").agg(F.count(F.lit(1)).alias("_n"))
+
+    def point(since: Column, users: Column, active: Column) -> Column:
+        return F.struct(since.alias("since"), users.alias("users"), active.alias("active"))
+
+    n, none = F.col("_n"), F.lit(0).cast("bigint")
+    reached = F.transform(F.sequence(F.lit(0), F.datediff(e, "_first")), lambda k: point(k, n, F.when(k == 0, n).otherwise(none)))
+    points = F.when(F.col("_since") == 0, reached).otherwise(F.array(point(F.col("_since"), none, n)))
+    return (
+        counts.select(F.explode(points).alias("p"))
+        .groupBy(F.col("p.since").alias("days_since_first_active"))
+        .agg(F.sum("p.users").alias("number_of_users"), (F.sum("p.active") / F.sum("p.users")).alias("pct_active"))
+    )
+
+
 def weekly_cohorts(days: DataFrame, key: str, date_col: str = "date") -> DataFrame:
     """Retention by weekly cohort: users first active in a week, and how many are active k weeks later.
 

@@ -159,4 +159,4 @@ def keep_max(df: DataFrame, measure: str, by: Sequence[str] = ()) -> DataFrame:
         best_value = best.select("_best")
         return df.join(F.broadcast(best_value), F.col(measure) == F.col("_best")).drop("_best")
     cond = [df[c].eqNullSafe(best[c]) for c in by] + [df[measure] == best["_best"]]
-    return df.join(F.broadcast(best), cond).select(df["*"])
+    return df.join(best, cond).select(df["*"])

@@ -210,18 +210,20 @@ def _grain_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     won = ((F.col("team_id") == F.col("home_team_id")) & (F.col("home_team_wins") == 1)) | (
         (F.col("team_id") == F.col("visitor_team_id")) & (F.col("home_team_wins") == 0)
     )
-    grouped = joined.withColumn("_won_game", F.when(won, F.col("game_id"))).groupingSets(
-        [[F.col("player_id"), F.col("team_id")], [F.col("player_id"), F.col("season")], [F.col("team_id")]],
-        "player_id", "team_id", "season",
-    ).agg(
-        F.coalesce(F.sum("pts"), F.lit(0.0)).cast("double").alias("total_points"),
-        F.count_distinct("game_id").cast("bigint").alias("games"),
-        F.count_distinct("_won_game").cast("bigint").alias("games_won"),
-        F.grouping_id("player_id", "team_id", "season").alias("_gid"),
+    # Each set is grouped by game first, so games are counted as rows and need no distinct counts.
+    dims = ["player_id", "team_id", "season"]
+    per_game = joined.withColumn("_won", F.coalesce(won, F.lit(False)).cast("int")).groupingSets(
+        [[F.col(c) for c in (*keys, "game_id")] for keys in (["player_id", "team_id"], ["player_id", "season"], ["team_id"])],
+        *dims, "game_id",
+    ).agg(F.sum("pts").alias("_pts"), F.max("_won").alias("_won"), F.grouping_id(*dims, "game_id").alias("_gid"))
+    grouped = per_game.groupBy("_gid", *dims).agg(
+        F.coalesce(F.sum("_pts"), F.lit(0.0)).cast("double").alias("total_points"),
+        F.count(F.lit(1)).cast("bigint").alias("games"),
+        F.sum("_won").cast("bigint").alias("games_won"),
     )
     level = (
-        F.when(F.col("_gid") == 1, F.lit("player_team"))
-        .when(F.col("_gid") == 2, F.lit("player_season"))
+        F.when(F.col("_gid") == 0b0010, F.lit("player_team"))
+        .when(F.col("_gid") == 0b0100, F.lit("player_season"))
         .otherwise(F.lit("team"))
     )
     return grouped.select(level.alias("aggregation_level"), "player_id", "team_id", "season", "total_points",

@@ -16,6 +16,8 @@ from patternworks.sources.sinks import table_file_stats, write_bucketed
 
 BUCKETS = 16
 NAMESPACE = "patternworks"
+# Rows that one task writes into a bucket, about; larger tables get more tasks for each bucket.
+ROWS_PER_WRITER = 2_000_000
 
 
 def match_bucketed_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +35,9 @@ def match_bucketed_join(spark: SparkSession, data_dir: str) -> DataFrame:
     medals = load(spark, data_dir, "medal_awards").join(days, "match_id", "left")
     names = {}
     for label, df in (("matches", matches), ("match_details", details), ("medal_awards", medals)):
+        writers = max(1, -(-load(spark, data_dir, label).count() // (BUCKETS * ROWS_PER_WRITER)))
         names[label] = write_bucketed(
-            spark, df, f"{label}_{suffix}", f"{work}/{label}", "match_id", BUCKETS, ("completion_day",), NAMESPACE
+            spark, df, f"{label}_{suffix}", f"{work}/{label}", "match_id", BUCKETS, ("completion_day",), NAMESPACE, writers
         )
     m = spark.table(names["matches"]).select("match_id", "mapid", "playlist_id", "is_team_game", "completion_date")
     d = spark.table(names["match_details"]).select(
@@ -131,7 +134,7 @@ SELECT * FROM c WHERE medals = (SELECT max(medals) FROM c)
 SORT_CANDIDATES = ("unsorted", "playlist_id", "mapid", "playlist_id,mapid", "mapid,playlist_id")
 
 
-def match_sort_layout_comparison(spark: SparkSession, data_dir: str, partitions: int = 4) -> DataFrame:
+def match_sort_layout_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, files and bytes of the per-match aggregate written under each candidate sort order."""
     work = scratch(spark, "match_layouts")
     matches = load(spark, data_dir, "matches").select("match_id", "mapid", "playlist_id")
@@ -140,8 +143,7 @@ def match_sort_layout_comparison(spark: SparkSession, data_dir: str, partitions:
         F.count_distinct("player_gamertag").cast("bigint").alias("players"),
         F.sum("player_total_kills").cast("bigint").alias("kills"),
     )
-    agg = matches.join(per_match, "match_id").repartition(partitions, "match_id")
-    agg = agg.checkpoint()
+    agg = matches.join(per_match, "match_id").checkpoint()
     paths = {}
     for cand in SORT_CANDIDATES:
         path = f"{work}/{cand.replace(',', '__')}"

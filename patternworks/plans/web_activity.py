@@ -132,12 +132,9 @@ def _browser_days(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("user_id").isNotNull() & F.col("event_time").isNotNull()
     )
     devices = unique_devices(spark, data_dir, ["browser_type"])
-    joined = events.join(devices, "device_id", "left")
-    return joined.select(
-        "user_id",
-        F.coalesce(F.col("browser_type"), F.lit("unknown")).alias("browser_type"),
-        F.to_date("event_time").alias("date"),
-    ).distinct()
+    days = events.select("user_id", "device_id", F.to_date("event_time").alias("date")).distinct()
+    browser = F.coalesce(F.col("browser_type"), F.lit("unknown")).alias("browser_type")
+    return days.join(devices, "device_id", "left").select("user_id", browser, "date").distinct()
 
 
 def user_devices_cumulated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -497,9 +494,9 @@ def growth_accounting_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of users active n days after their first activity, from the lifecycle states."""
-    states = growth_accounting_backfill(spark, data_dir)
-    return act.retention_curve(states).select("days_since_first_active", "number_of_users", "pct_active")
+    """Share of users active n days after their first activity, up to the last day of the events."""
+    days = act.active_days(load(spark, data_dir, "web_events"), ["user_id"])
+    return act.retention_from_days(days, "user_id", span(days, "date")[1])
 
 
 RETENTION_CURVE_SQL = """

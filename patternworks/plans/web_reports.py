@@ -60,21 +60,25 @@ def referrer_funnel_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("referrer_class", "url", "hits", "conversion_rate")
 
 
-def _events_with_devices(spark: SparkSession, data_dir: str, columns=tuple(_DEVICE_TYPES)) -> DataFrame:
-    """Events whose device is in the catalogue, with the named device columns."""
-    events = load(spark, data_dir, "web_events")
-    return events.join(unique_devices(spark, data_dir, list(columns)), "device_id", "inner")
+def _events_with_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events whose device is in the catalogue."""
+    return load(spark, data_dir, "web_events").join(load(spark, data_dir, "devices"), "device_id", "left_semi")
 
 
 def device_grouping_sets_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hits by (OS, device type, browser) and by each alone in one scan, written as the dashboard table."""
+    """Hits by (OS, device type, browser) and by each alone in one scan, written as the dashboard table.
+
+    Hits are counted per device first, so only those counts meet the catalogue and the grouping sets.
+    """
     work = scratch(spark, "device_dashboard")
     dims = ["os_type", "device_type", "browser_type"]
+    hits = load(spark, data_dir, "web_events").groupBy("device_id").agg(F.count(F.lit(1)).alias("hits"))
     board = patterns.grouping_sets_dashboard(
-        _events_with_devices(spark, data_dir),
+        hits.join(unique_devices(spark, data_dir, dims), "device_id"),
         dims,
         [dims, ["browser_type"], ["device_type"], ["os_type"]],
         ["os_type__device_type__browser", "browser_type", "device_type", "os_type"],
+        measure=F.col("hits"),
     )
     cols = ["aggregation_level", *dims, "number_of_hits"]
     # one row per device combination and per value: small, so it is stored busiest first
@@ -131,7 +135,7 @@ FROM web_events GROUP BY referrer
 
 def referrer_rolling_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily hits per traffic source and URL with running, monthly, overall and 7-row rolling sums."""
-    events = _events_with_devices(spark, data_dir, ())
+    events = _events_with_devices(spark, data_dir)
     daily = (
         events.select(
             classify_referrer(F.col("referrer")).alias("referrer"), "url", F.to_date("event_time").alias("event_date")

@@ -167,3 +167,13 @@ def test_daily_jobs_advance_an_existing_table(spark, data_root):
     got = spark_rows(spark.read.parquet(f"{work}/growth").select(*wa.GROWTH_COLS))
     want = duck_rows(con, f"SELECT * FROM ({wa.GROWTH_ACCOUNTING_DAILY_SQL}) WHERE date <= DATE '{days[-1]}'")
     assert_same_rows(got, want, "growth")
+
+
+def test_retention_from_days_equals_the_curve_of_the_states(spark):
+    """Both forms agree, also where nobody is active on some day and where days lie past the end."""
+    day = lambda n: dt.date(2024, 3, 1) + dt.timedelta(days=n)
+    rows = [(1, day(0)), (1, day(3)), (2, day(1)), (2, day(2)), (3, day(9)), (4, day(12))]
+    days, end = spark.createDataFrame(rows, "user_id long, date date"), day(9)
+    states = act.growth_accounting_backfill(days.where(F.col("date") <= end), "user_id", end)
+    curve = lambda df: sorted(tuple(r) for r in df.collect())
+    assert curve(act.retention_from_days(days, "user_id", end)) == curve(act.retention_curve(states))

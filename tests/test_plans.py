@@ -27,6 +27,24 @@ def test_growth_backfill_needs_no_join(spark, data_root, capsys):
     assert "Join" not in plan
 
 
+def test_geolocation_shuffles_no_hit_after_the_range_join(spark, data_root, capsys):
+    plan = _plan(hits.geo_enrich_hits(spark, f"{data_root}/sf0.001"), capsys)
+    tree = plan[: plan.index("(1) ")]
+    assert "Join" in tree and "Exchange" not in tree[: tree.index("Join")]
+
+
+def test_retention_makes_no_row_per_idle_day(spark, data_root, capsys):
+    plan = _plan(web_activity.retention_curve(spark, f"{data_root}/sf0.001"), capsys)
+    tree = plan[: plan.index("(1) ")]
+    assert tree.index("Generate") < tree.rindex("HashAggregate", 0, tree.index("Window"))
+
+
+def test_browser_days_are_reduced_before_the_join(spark, data_root, capsys):
+    plan = _plan(web_activity._browser_days(spark, f"{data_root}/sf0.001"), capsys)
+    tree = plan[: plan.index("(1) ")]
+    assert "HashAggregate" in tree[tree.index("Join"):].split("Scan")[0]
+
+
 @pytest.mark.parametrize(
     "query",
     [
