@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from patternworks.functions.columns import ACTOR_TIERS
 from patternworks.operators import dimensions as dim
-from patternworks.plans.common import load, materialize, run_steps, scratch, span
-from patternworks.sources.sinks import overwrite_table, read_partition, write_partitions
+from patternworks.plans.common import advance_period, load, materialize, run_steps, scratch, span
+from patternworks.sources.sinks import read_partition, replace_table, write_partitions
 
 ACTOR_COLS = ["actorid", "actor", "current_year", "films", "quality_class", "is_active"]
 FILM_FIELDS = ["film", "votes", "rating", "filmid", "year"]
@@ -24,6 +24,18 @@ def actor_films(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.distinct()
 
 
+def _year_step(prev: DataFrame | None, films: DataFrame, year: int) -> DataFrame:
+    return dim.cumulate_collections(
+        prev, films, "actorid", "current_year", year, FILM_FIELDS, ["year", "filmid"], "actor", "rating", ACTOR_TIERS
+    )
+
+
+def actors_year(spark: SparkSession, data_dir: str, table: str, year: int) -> None:
+    """The yearly job behind actors_cumulative_load: advance the actors table by one year."""
+    films = actor_films(spark, data_dir).where(F.col("year") == F.lit(year))
+    advance_period(spark, table, "current_year", year, year - 1, lambda prev, y: _year_step(prev, films, y), ACTOR_COLS)
+
+
 def actors_cumulative_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly cumulative actors table, advanced one year per step, one partition per year."""
     work = scratch(spark, "actors")
@@ -35,18 +47,7 @@ def actors_cumulative_load(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{work}/actors",
         "current_year",
         list(range(first, last + 1)),
-        lambda prev, y: dim.cumulate_collections(
-            prev,
-            films.where(F.col("year") == F.lit(y)),
-            "actorid",
-            "current_year",
-            y,
-            FILM_FIELDS,
-            ["year", "filmid"],
-            "actor",
-            "rating",
-            ACTOR_TIERS,
-        ),
+        lambda prev, y: _year_step(prev, films.where(F.col("year") == F.lit(y)), y),
         ACTOR_COLS,
     )
 
@@ -85,16 +86,14 @@ def _compact_snapshots(spark: SparkSession, data_dir: str) -> tuple[DataFrame, i
     return snaps.select("actorid", "current_year", "quality_class", "is_active"), last
 
 
-def actors_scd_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type-2 history of quality class and activity over all years in one pass, overwriting the table."""
-    work = scratch(spark, "actors_history_scd")
+def actors_scd_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Type-2 history of quality class and activity over all years in one pass, replacing the table in ``target``."""
     snaps, last = _compact_snapshots(spark, data_dir)
     history = dim.scd2_backfill(
         snaps, "actorid", "current_year", ["quality_class", "is_active"], F.lit(last),
         "start_year", "end_year", "current_year",
     ).select(*SCD_COLS)
-    overwrite_table(history, f"{work}/actors_history_scd")
-    return spark.read.parquet(f"{work}/actors_history_scd").select(*SCD_COLS)
+    return replace_table(history, target or scratch(spark, "actors_history_scd"))
 
 
 _ACTOR_SNAPSHOTS_SQL = """

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patternworks.session import work_dir
-from patternworks.sources.sinks import path_exists, read_partition, rebalanced, write_partitions
+from patternworks.sources.sinks import read_parts, rebalanced, replace_part
 from patternworks.sources.tables import read_table
 
 
@@ -71,18 +71,19 @@ def advance_period(
     The previous partition is read from its own folder with the step's output schema, so
     nothing else in the table is listed. When the table holds no earlier period yet, the step
     starts from nothing; when it does but the previous one is missing, the step fails rather
-    than restart every history. Only ``period``'s partition is replaced, so rerunning
-    a period is idempotent. Returns the table's schema, which callers may pass back in.
+    than restart every history. Only ``period``'s partition is replaced, by a new version of
+    it, so rerunning a period is idempotent; ``read_parts`` reads the table. Returns the
+    table's schema, which callers may pass back in.
     """
     schema = schema or step(None, period).select(*columns).schema
     prev_df = None
     if previous_period is not None:
-        prev_df = read_partition(spark, table, schema, part_col, previous_period)
-        if prev_df is not None and not path_exists(spark, f"{table.rstrip('/')}/{part_col}={previous_period}"):
-            earlier = spark.read.schema(schema).parquet(table).where(F.col(part_col) < F.lit(period))
-            if not earlier.isEmpty():
+        prev_df = read_parts(spark, table, part_col, schema, previous_period)
+        if prev_df is None:
+            stored = read_parts(spark, table, part_col, schema)
+            if stored is not None and not stored.where(F.col(part_col) < F.lit(period)).isEmpty():
                 raise ValueError(f"{table} has earlier periods but not {previous_period}: load that one before {period}")
-    write_partitions(step(prev_df, period).select(*columns), table, [part_col])
+    replace_part(step(prev_df, period).select(*columns), table, part_col, period)
     return schema
 
 
@@ -109,7 +110,7 @@ def run_steps(
     for p in periods:
         schema = advance_period(spark, table, part_col, p, previous(p) if previous else prior, step, columns, schema)
         prior = p
-    return spark.read.schema(schema).parquet(table).select(*columns)
+    return read_parts(spark, table, part_col, schema).select(*columns)
 
 
 def scratch(spark: SparkSession, name: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from patternworks.operators import graph, patterns
 from patternworks.operators.quality import check_constraints
 from patternworks.plans.common import load, scratch
-from patternworks.sources.sinks import overwrite_table, write_partitions
+from patternworks.sources.sinks import read_parts, replace_part, replace_table
 from patternworks.sources.tables import SCHEMAS
 
 DETAIL_COLS = [c.strip().split(" ")[0] for c in SCHEMAS["game_details"].split(",")]
@@ -37,12 +37,16 @@ def unique_games(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def game_details_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Game details with one row per (game_id, team_id, player_id), overwriting the fact table."""
-    work = scratch(spark, "game_details_dedup")
+def game_details_dedup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Game details with one row per (game_id, team_id, player_id), replacing the fact table in ``target``."""
     deduped = deduplicated_details(spark, data_dir, ["game_id", "team_id", "player_id"]).select(*DETAIL_COLS)
-    overwrite_table(deduped, f"{work}/game_details")
-    return spark.read.schema(SCHEMAS["game_details"]).parquet(f"{work}/game_details")
+    return replace_table(deduped, target or scratch(spark, "game_details_dedup"))
+
+
+def _stored(spark: SparkSession, rows: DataFrame, target: str, column: str, value: str) -> DataFrame:
+    """Make ``rows`` the graph table's rows of one type and return them as stored."""
+    replace_part(rows, target, column, value)
+    return read_parts(spark, target, column, rows.schema, value)
 
 
 def _dedup_sql(keys: list[str], source: str = "game_details") -> str:
@@ -72,12 +76,9 @@ def team_vertex_rows(teams: DataFrame) -> DataFrame:
     return graph.build_vertices(first, F.col("team_id"), "team", props)
 
 
-def team_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_vertices(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """One team vertex per team_id with its descriptive properties as a string map."""
-    work = scratch(spark, "team_vertices")
-    vertices = team_vertex_rows(load(spark, data_dir, "teams"))
-    write_partitions(vertices, f"{work}/vertices", ["type"])
-    return spark.read.parquet(f"{work}/vertices").select("identifier", "type", "properties")
+    return _stored(spark, team_vertex_rows(load(spark, data_dir, "teams")), target or scratch(spark, "team_vertices"), "type", "team")
 
 
 TEAM_VERTICES_SQL = """
@@ -106,11 +107,9 @@ def _player_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.build_vertices(per_player, F.col("player_id"), "player", props)
 
 
-def player_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_vertices(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """One player vertex per player in the box scores, with name, games and points as JSON."""
-    work = scratch(spark, "player_vertices")
-    write_partitions(_player_vertices(spark, data_dir), f"{work}/vertices", ["type"])
-    return spark.read.parquet(f"{work}/vertices").select("identifier", "type", "properties")
+    return _stored(spark, _player_vertices(spark, data_dir), target or scratch(spark, "player_vertices"), "type", "player")
 
 
 def _game_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,11 +122,9 @@ def _game_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.build_vertices(games, F.col("game_id"), "game", props)
 
 
-def game_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+def game_vertices(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """One game vertex per game with home and away points and the winning team id."""
-    work = scratch(spark, "game_vertices")
-    write_partitions(_game_vertices(spark, data_dir), f"{work}/vertices", ["type"])
-    return spark.read.parquet(f"{work}/vertices").select("identifier", "type", "properties")
+    return _stored(spark, _game_vertices(spark, data_dir), target or scratch(spark, "game_vertices"), "type", "game")
 
 
 GAME_VERTICES_SQL = """
@@ -158,13 +155,12 @@ def _player_game_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.build_edges(kept, F.col("player_id"), "player", F.col("game_id"), "game", "plays_in", props)
 
 
-def player_game_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_game_edges(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """One plays_in edge per player and game with start position, points and team as JSON."""
-    work = scratch(spark, "player_game_edges")
-    write_partitions(_player_game_edges(spark, data_dir), f"{work}/edges", ["edge_type"])
-    return spark.read.parquet(f"{work}/edges").select(
+    edges = _player_game_edges(spark, data_dir).select(
         "subject_identifier", "subject_type", "object_identifier", "object_type", "edge_type", "properties"
     )
+    return _stored(spark, edges, target or scratch(spark, "player_game_edges"), "edge_type", "plays_in")
 
 
 def _player_player_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from patternworks.functions.columns import PLAYER_TIERS
 from patternworks.operators import dimensions as dim
 from patternworks.operators.quality import check_constraints, violating_rows
-from patternworks.plans.common import load, materialize, run_steps, scratch, span
-from patternworks.sources.sinks import overwrite_table, read_partition, write_partitions
+from patternworks.plans.common import advance_period, load, materialize, run_steps, scratch, span
+from patternworks.sources.sinks import overwrite_table, read_partition, read_parts, replace_table, write_partitions
 from patternworks.sources.tables import SCHEMAS, sql_over_views
 
 STATIC = ["height", "college", "country", "draft_year", "draft_round", "draft_number"]
@@ -37,6 +37,30 @@ def player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.distinct()
 
 
+def _season_step(prev: DataFrame | None, rows: DataFrame, season: int) -> DataFrame:
+    return dim.cumulate_dimension(prev, rows, "player_name", "current_season", season, STATIC, STATS, "pts", PLAYER_TIERS)
+
+
+def players_season(spark: SparkSession, data_dir: str, table: str, season: int) -> None:
+    """The yearly job behind players_cumulative_load: advance the players table by one season."""
+    rows = player_seasons(spark, data_dir).where(F.col("season") == F.lit(season))
+    advance_period(spark, table, "current_season", season, season - 1, lambda prev, s: _season_step(prev, rows, s), PLAYER_COLS)
+
+
+def players_scd_season(spark: SparkSession, players: str, table: str, season: int) -> None:
+    """The yearly job behind players_scd_incremental: bring the history up to one more season of ``players``."""
+    snapshot = read_parts(spark, players, "current_season", value=season)
+    if snapshot is None:
+        raise ValueError(f"{players} has no season {season}: load that one first")
+    advance_period(spark, table, "current_season", season, season - 1, lambda prev, s: _history_step(prev, snapshot, s), SCD_COLS)
+
+
+def _history_step(prev: DataFrame | None, snapshot: DataFrame, season: int) -> DataFrame:
+    return dim.scd2_step(
+        prev, snapshot, "player_name", ["scoring_class", "is_active"], season, "start_season", "end_season", "current_season"
+    )
+
+
 def players_cumulative_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly cumulative players table, advanced one season per step, one partition per season."""
     work = scratch(spark, "players")
@@ -48,17 +72,7 @@ def players_cumulative_load(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{work}/players",
         "current_season",
         list(range(first, last + 1)),
-        lambda prev, s: dim.cumulate_dimension(
-            prev,
-            seasons.where(F.col("season") == F.lit(s)),
-            "player_name",
-            "current_season",
-            s,
-            STATIC,
-            STATS,
-            "pts",
-            PLAYER_TIERS,
-        ),
+        lambda prev, s: _season_step(prev, seasons.where(F.col("season") == F.lit(s)), s),
         PLAYER_COLS,
     )
 
@@ -69,14 +83,11 @@ def _players_backfill(seasons: DataFrame, end: int, periods=None) -> DataFrame:
     ).select(*PLAYER_COLS)
 
 
-def players_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every yearly players snapshot in one pass, written partitioned by season."""
-    work = scratch(spark, "players_backfill")
+def players_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Every yearly players snapshot in one pass, replacing the table in ``target``, partitioned by season."""
     seasons = player_seasons(spark, data_dir)
     last = span(seasons, "season")[1]
-    snapshots = _players_backfill(seasons, last)
-    write_partitions(snapshots, f"{work}/players", ["current_season"], rebalance=True)
-    return spark.read.schema(snapshots.schema).parquet(f"{work}/players").select(*PLAYER_COLS)
+    return replace_table(_players_backfill(seasons, last), target or scratch(spark, "players_backfill"), ["current_season"])
 
 
 _PLAYERS_SQL = """
@@ -166,9 +177,8 @@ def _compact_snapshots(spark: SparkSession, data_dir: str) -> tuple[DataFrame, i
     return snaps.select("player_name", "current_season", "scoring_class", "is_active"), last
 
 
-def players_scd_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type-2 history of scoring class and activity over all seasons in one pass, overwriting players_scd."""
-    work = scratch(spark, "players_scd")
+def players_scd_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Type-2 history of scoring class and activity over all seasons in one pass, replacing the table in ``target``."""
     snaps, last = _compact_snapshots(spark, data_dir)
     snapshots = sql_over_views(spark, "SELECT * FROM player_snapshots", {"player_snapshots": snaps})
     history = dim.scd2_backfill(
@@ -181,8 +191,7 @@ def players_scd_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         "end_season",
         "current_season",
     ).select(*SCD_COLS)
-    overwrite_table(history, f"{work}/players_scd")
-    return spark.read.parquet(f"{work}/players_scd").select(*SCD_COLS)
+    return replace_table(history, target or scratch(spark, "players_scd"))
 
 
 _PLAYER_SNAPSHOTS_SQL = """
@@ -226,10 +235,7 @@ def players_scd_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def step(prev, s):
         snapshot = read_partition(spark, snap_path, snap_schema, "current_season", s)
-        return dim.scd2_step(
-            prev, snapshot, "player_name", ["scoring_class", "is_active"], s,
-            "start_season", "end_season", "current_season",
-        )
+        return _history_step(prev, snapshot, s)
 
     table = run_steps(
         spark, f"{work}/players_scd", "current_season", list(range(first, last + 1)), step, SCD_COLS

@@ -95,6 +95,39 @@ def users_growth_accounting_day(spark: SparkSession, data_dir: str, table: str,
     )
 
 
+def hosts_cumulated_day(spark: SparkSession, data_dir: str, table: str, day: dt.date) -> None:
+    """The daily job behind hosts_cumulated: advance the table of host traffic dates by one day."""
+    today = act.active_days(_events_of_day(spark, data_dir, day), ["host"])
+    advance_period(
+        spark, table, "date", day, day - dt.timedelta(days=1),
+        lambda prev, d: act.cumulate_dates(prev, today, ["host"], d, list_col="host_activity_datelist"),
+        ["host", "date", "host_activity_datelist"],
+    )
+
+
+def user_devices_cumulated_day(spark: SparkSession, data_dir: str, table: str, day: dt.date) -> None:
+    """The daily job behind user_devices_cumulated: advance the dates per user and browser by one day."""
+    today = _browser_days(_events_of_day(spark, data_dir, day), unique_devices(spark, data_dir, ["browser_type"]))
+    advance_period(
+        spark, table, "date", day, day - dt.timedelta(days=1),
+        lambda prev, d: act.cumulate_date_map(prev, today, "user_id", "browser_type", d, "device_activity_datelist"),
+        ["user_id", "date", "device_activity_datelist"],
+    )
+
+
+def monthly_user_site_hits_day(spark: SparkSession, data_dir: str, table: str, day: dt.date) -> None:
+    """The daily job behind monthly_user_site_hits: add one day to the month's hit arrays.
+
+    The first day of a month starts new arrays.
+    """
+    today = act.daily_counts(_events_of_day(spark, data_dir, day), ["user_id"])
+    advance_period(
+        spark, table, "date_partition", day, None if day.day == 1 else day - dt.timedelta(days=1),
+        lambda prev, d: act.cumulate_monthly_array(prev, today, "user_id", d),
+        ["user_id", "date_partition", "month_start", "hit_array", "first_found_date"],
+    )
+
+
 USERS_CUMULATED_LOAD_SQL = """
 WITH d AS (SELECT DISTINCT user_id, CAST(event_time AS DATE) AS dt FROM web_events
            WHERE user_id IS NOT NULL AND event_time IS NOT NULL),
@@ -126,12 +159,9 @@ FROM d GROUP BY user_id
 """
 
 
-def _browser_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def _browser_days(events: DataFrame, devices: DataFrame) -> DataFrame:
     """Distinct (user_id, browser_type, date); an unknown device or browser is 'unknown'."""
-    events = load(spark, data_dir, "web_events").where(
-        F.col("user_id").isNotNull() & F.col("event_time").isNotNull()
-    )
-    devices = unique_devices(spark, data_dir, ["browser_type"])
+    events = events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
     days = events.select("user_id", "device_id", F.to_date("event_time").alias("date")).distinct()
     browser = F.coalesce(F.col("browser_type"), F.lit("unknown")).alias("browser_type")
     return days.join(devices, "device_id", "left").select("user_id", browser, "date").distinct()
@@ -140,7 +170,8 @@ def _browser_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_devices_cumulated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, a map from browser type to the dates active with it, stepped day by day; last day returned."""
     work = scratch(spark, "user_devices_cumulated")
-    days = materialize(_browser_days(spark, data_dir), f"{work}/browser_days", ["date"])
+    devices = unique_devices(spark, data_dir, ["browser_type"])
+    days = materialize(_browser_days(load(spark, data_dir, "web_events"), devices), f"{work}/browser_days", ["date"])
     first, last = span(days, "date")
     table = run_steps(
         spark,
@@ -237,7 +268,7 @@ FROM b
 
 def device_datelist_int(spark: SparkSession, data_dir: str) -> DataFrame:
     """32-day activity bitmap per user and browser type as of the last event date."""
-    days = _browser_days(spark, data_dir)
+    days = _browser_days(load(spark, data_dir, "web_events"), unique_devices(spark, data_dir, ["browser_type"]))
     last = span(days, "date")[1]
     return act.activity_bitmap(days, ["user_id", "browser_type"], last).select(
         "user_id", "browser_type", "datelist_int"

@@ -11,8 +11,9 @@ from patternworks.operators.quality import conform_schema
 from patternworks.plans.common import load, scratch, unique_devices
 from patternworks.sources.sinks import (
     create_table_as,
-    overwrite_table,
     insert_partitions,
+    overwrite_table,
+    replace_table,
     table_file_stats,
     with_time_grain,
     write_sorted,
@@ -65,12 +66,11 @@ def _events_with_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "web_events").join(load(spark, data_dir, "devices"), "device_id", "left_semi")
 
 
-def device_grouping_sets_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hits by (OS, device type, browser) and by each alone in one scan, written as the dashboard table.
+def device_grouping_sets_dashboard(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Hits by (OS, device type, browser) and by each alone in one scan, replacing the dashboard in ``target``.
 
     Hits are counted per device first, so only those counts meet the catalogue and the grouping sets.
     """
-    work = scratch(spark, "device_dashboard")
     dims = ["os_type", "device_type", "browser_type"]
     hits = load(spark, data_dir, "web_events").groupBy("device_id").agg(F.count(F.lit(1)).alias("hits"))
     board = patterns.grouping_sets_dashboard(
@@ -82,8 +82,7 @@ def device_grouping_sets_dashboard(spark: SparkSession, data_dir: str) -> DataFr
     )
     cols = ["aggregation_level", *dims, "number_of_hits"]
     # one row per device combination and per value: small, so it is stored busiest first
-    overwrite_table(board.orderBy(F.col("number_of_hits").desc()), f"{work}/device_hits_dashboard", cols)
-    return spark.read.parquet(f"{work}/device_hits_dashboard").select(*cols)
+    return replace_table(board.orderBy(F.col("number_of_hits").desc()).select(*cols), target or scratch(spark, "device_dashboard"))
 
 
 DEVICE_GROUPING_SETS_DASHBOARD_SQL = """

@@ -3,6 +3,10 @@
 All writers are idempotent for a rerun of the same input: a partitioned write replaces
 only the partitions present in the DataFrame (dynamic partition overwrite), so loading a
 day twice leaves every other day untouched.
+
+Tables that outlive a run are kept in versions: a rewrite adds a folder ``version=N`` and readers
+take the newest finished one. Nothing that an earlier run wrote is removed, and a run that fails
+half-way leaves readers with what they had.
 """
 
 from __future__ import annotations
@@ -84,9 +88,48 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a partitioned table with a declared schema (partition columns included)."""
-    return spark.read.schema(schema).parquet(path)
+def _matching(spark: SparkSession, pattern: str) -> list[str]:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f.getPath().toString() for f in fs.globStatus(hpath) or []]
+
+
+def newest_versions(spark: SparkSession, pattern: str) -> list[str]:
+    """The newest finished version of every folder that matches ``pattern``, as paths."""
+    newest: dict[str, int] = {}
+    for marker in _matching(spark, f"{pattern.rstrip('/')}/version=*/_SUCCESS"):
+        folder, _, number = marker.removesuffix("/_SUCCESS").rpartition("/version=")
+        newest[folder] = max(newest.get(folder, 0), int(number))
+    return sorted(f"{folder}/version={number}" for folder, number in newest.items())
+
+
+def write_version(df: DataFrame, folder: str, partition_by: list[str] | tuple[str, ...] = ()) -> str:
+    """Write ``df`` as the next version in ``folder`` and return the version's path."""
+    folder = folder.rstrip("/")
+    taken = [int(path.rpartition("=")[2]) for path in _matching(df.sparkSession, f"{folder}/version=*")]
+    path = f"{folder}/version={max(taken, default=0) + 1}"
+    writer = (rebalanced(df, partition_by) if partition_by else df).write
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+    return path
+
+
+def replace_table(df: DataFrame, folder: str, partition_by: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Make ``df`` the content of the versioned table in ``folder`` and return it as stored."""
+    return df.sparkSession.read.schema(df.schema).parquet(write_version(df, folder, partition_by)).select(*df.columns)
+
+
+def replace_part(df: DataFrame, table: str, column: str, value) -> None:
+    """Make ``df`` the rows of a versioned table whose ``column`` is ``value``; other rows stay."""
+    write_version(df.drop(column), f"{table.rstrip('/')}/{column}={value}")
+
+
+def read_parts(spark: SparkSession, table: str, column: str, schema: StructType | None = None, value="*") -> DataFrame | None:
+    """The rows that ``replace_part`` stored for ``value``, by default for all; ``None`` if nothing is stored."""
+    paths = newest_versions(spark, f"{table.rstrip('/')}/{column}={value}")
+    if not paths:
+        return None
+    reader = spark.read.option("basePath", table)
+    return reader.schema(schema).parquet(*paths).select(*schema.names) if schema else reader.parquet(*paths).drop("version")
 
 
 def read_partition(

@@ -152,6 +152,7 @@ def test_daily_jobs_advance_an_existing_table(spark, data_root):
     from oracle import assert_same_rows, duck, duck_rows, spark_rows
     from patternworks.plans import web_activity as wa
     from patternworks.session import work_dir
+    from patternworks.sources.sinks import read_parts
 
     data_dir = f"{data_root}/sf0.001"
     con = duck(data_dir)
@@ -161,10 +162,10 @@ def test_daily_jobs_advance_an_existing_table(spark, data_root):
     for d in days + [days[1]]:  # the second day is run again at the end: nothing may change
         wa.users_cumulated_day(spark, data_dir, f"{work}/users_cumulated", d)
         wa.users_growth_accounting_day(spark, data_dir, f"{work}/growth", d)
-    got = spark_rows(spark.read.parquet(f"{work}/users_cumulated").select("user_id", "date", "dates_active"))
+    got = spark_rows(read_parts(spark, f"{work}/users_cumulated", "date").select("user_id", "date", "dates_active"))
     want = duck_rows(con, f"SELECT * FROM ({wa.USERS_CUMULATED_LOAD_SQL}) WHERE date <= DATE '{days[-1]}'")
     assert_same_rows(got, want, "users_cumulated")
-    got = spark_rows(spark.read.parquet(f"{work}/growth").select(*wa.GROWTH_COLS))
+    got = spark_rows(read_parts(spark, f"{work}/growth", "date").select(*wa.GROWTH_COLS))
     want = duck_rows(con, f"SELECT * FROM ({wa.GROWTH_ACCOUNTING_DAILY_SQL}) WHERE date <= DATE '{days[-1]}'")
     assert_same_rows(got, want, "growth")
 
