@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patternworks.session import checkpoint_root
+
 
 def funnel_conversion(
     events: DataFrame,
@@ -122,11 +124,43 @@ def rolling_trends(
     ).where(F.col("total_cumulative_sum") > min_total)
 
 
-def best_stretch(df: DataFrame, key: str, order: Sequence[str], measure: str, n: int = 90) -> DataFrame:
-    """Per key, the largest sum of ``measure`` over any ``n`` consecutive rows (fewer at the start)."""
-    w = Window.partitionBy(key).orderBy(*order).rowsBetween(1 - n, 0)
+def numbered_rows(df: DataFrame, key: str, order: Sequence[str], slices: int | None = None) -> DataFrame:
+    """``df`` with ``_n``, the row's position (from 0) within its key, for keys of any size.
+
+    Rows are range-partitioned by key and order. Each slice numbers its own rows, and the sizes of
+    the slices before it give the offset.
+    """
+    checkpoint_root(df.sparkSession)
+    count = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Written once, so that every later use sees the same slices.
+    rows = df.repartitionByRange(count, key, *order).withColumn("_slice", F.spark_partition_id()).checkpoint()
+    earlier = Window.partitionBy("_key").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy(F.col(key).alias("_key"), F.col("_slice").alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select("_key", "_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(key, "_slice").orderBy(*order)) - 1
+    placed = rows.withColumn("_place", place)
+    same = (F.col("_slice") == F.col("_part")) & F.col(key).eqNullSafe(F.col("_key"))
+    return placed.join(offsets, same).select(*df.columns, (F.col("_place") + F.col("_before")).alias("_n"))
+
+
+def best_stretch(
+    df: DataFrame, key: str, order: Sequence[str], measure: str, n: int = 90, block: int = 100_000, slices: int | None = None
+) -> DataFrame:
+    """Per key, the largest sum of ``measure`` over any ``n`` consecutive rows (fewer at the start).
+
+    A key's rows are cut into blocks of ``block`` rows (``n`` at least). The last ``n - 1`` rows of a
+    block are also given to the next one, so no task holds more than a block and no stretch is missed.
+    """
+    if block < n:
+        raise ValueError(f"a block of {block} rows can't hold a stretch of {n}")
+    own = F.floor(F.col("_n") / block)
+    lent = F.when(F.col("_n") % block > block - n, own + 1)
+    rows = numbered_rows(df.select(key, *order, measure), key, order, slices)
+    dealt = rows.select(key, measure, "_n", own.alias("_own"), F.explode(F.array_compact(F.array(own, lent))).alias("_block"))
+    w = Window.partitionBy(key, "_block").orderBy("_n").rowsBetween(1 - n, 0)
     return (
-        df.select(key, F.sum(measure).over(w).alias("_s"))
+        dealt.select(key, "_own", "_block", F.sum(measure).over(w).alias("_s"))
+        .where("_own = _block")
         .groupBy(key)
         .agg(F.max("_s").cast("bigint").alias(f"max_{measure}_{n}"), F.count(F.lit(1)).cast("bigint").alias("rows"))
     )

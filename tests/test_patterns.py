@@ -55,6 +55,19 @@ def test_longest_streak_and_best_stretch(spark):
     assert best.max_won_3 == 3
 
 
+def test_best_stretch_crosses_slices_and_blocks(spark):
+    """The same result however the rows of a key, null included, are cut up."""
+    rows = [(key, i, (i * i * 7 + (key or 0)) % 5 % 2) for key in (1, 2, None) for i in range(50 if key == 1 else 9)]
+    wins = spark.createDataFrame(rows, "team_id bigint, g int, won int")
+    wanted = {}
+    for key in (1, 2, None):
+        won = [w for k, _, w in rows if k == key]
+        wanted[key] = (max(sum(won[max(0, i - 3):i + 1]) for i in range(len(won))), len(won))
+    for block, slices in ((4, 1), (5, 7), (100, 20)):
+        found = patterns.best_stretch(wins, "team_id", ["g"], "won", 4, block, slices).collect()
+        assert {r.team_id: (r.max_won_4, r.rows) for r in found} == wanted
+
+
 def test_keep_max_keeps_ties(spark):
     df = spark.createDataFrame([("a", 3), ("b", 3), ("c", 1), ("d", None)], "k string, v int")
     assert sorted(r.k for r in patterns.keep_max(df, "v").collect()) == ["a", "b"]
