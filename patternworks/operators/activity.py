@@ -123,16 +123,20 @@ def cumulate_date_map(
 # --- bitmaps ------------------------------------------------------------------------------
 
 
-def activity_bitmap(days: DataFrame, keys: Sequence[str], as_of: Column | dt.date, date_col: str = "date") -> DataFrame:
+def activity_bitmap(
+    days: DataFrame, keys: Sequence[str], as_of: Column | dt.date, date_col: str = "date", include_as_of: bool = True
+) -> DataFrame:
     """32-day activity bitmap per key as of ``as_of``: bit 31 - d is set when active d days before.
 
     Works on distinct (keys, date) rows, so the bits of different days never collide and
-    the sum is an OR. Keys active only outside the 32 days get 0.
+    the sum is an OR. Keys active only outside the 32 days get 0. Without ``include_as_of`` the
+    top bit is the day before ``as_of``, and the 31 days before it are covered.
     """
     keys = list(keys)
     a = _date(as_of)
     back = F.datediff(a, F.col(date_col))
-    bit = F.when((back >= 0) & (back <= 31), day_bit(back)).otherwise(F.lit(0).cast("bigint"))
+    first = 0 if include_as_of else 1
+    bit = F.when((back >= first) & (back <= 31), day_bit(back - first)).otherwise(F.lit(0).cast("bigint"))
     return days.groupBy(*keys).agg(F.sum(bit).cast("bigint").alias("datelist_int"))
 
 

@@ -19,6 +19,7 @@ def funnel_conversion(
     min_hits: int = 100,
     by: Sequence[str] = (),
     min_rate: float | None = 0.0,
+    include_last: bool = False,
 ) -> DataFrame:
     """Per step value, the share of hits followed later the same day by the same user reaching ``target``.
 
@@ -29,6 +30,7 @@ def funnel_conversion(
     in one task; the join back to the hits is an equi-join AQE can split when skewed.
     ``by`` adds grouping columns (part of a hit's identity); only groups with more than
     ``min_hits`` hits and a rate above ``min_rate`` (when given) are returned.
+    ``include_last`` also counts each user's last hits of a day, which can't convert.
     """
     by = list(by)
     hits = (
@@ -42,7 +44,7 @@ def funnel_conversion(
     )
     joined = hits.join(bounds, [user, "_day"])
     counted = joined.groupBy(*by, step).agg(
-        F.count_if(F.col(ts) < F.col("_last")).cast("bigint").alias("hits"),
+        F.count_if(F.lit(True) if include_last else F.col(ts) < F.col("_last")).cast("bigint").alias("hits"),
         F.count_if(F.col(ts) < F.col("_last_target")).cast("bigint").alias("_converted"),
     )
     out = counted.where(F.col("hits") > F.lit(max(min_hits, 0))).select(
@@ -92,26 +94,33 @@ def rolling_trends(
     min_total: int = 500,
     window_rows: int = 7,
     previous: tuple[int, int] = (-13, -6),
+    calendar: bool = False,
 ) -> DataFrame:
     """Per group of ``keys``, rows ordered by date with running, monthly, overall and rolling sums.
 
     The frames count rows, not days: the rolling sum covers this and the previous
     ``window_rows - 1`` rows, the previous-week sum rows ``previous`` (NULL if none).
+    With ``calendar`` both cover that many days instead, whether or not each has a row, and the
+    previous week ends where the current one begins.
     Runs after reduction to one row per group and date, so a window partition holds at
     most one row per day.
     """
     keys = list(keys)
-    w = Window.partitionBy(*keys).orderBy(date)
+    w = Window.partitionBy(*keys).orderBy(F.unix_date(F.col(date)))
+    if calendar:
+        week, before = w.rangeBetween(1 - window_rows, 0), w.rangeBetween(1 - 2 * window_rows, -window_rows)
+    else:
+        week, before = w.rowsBetween(1 - window_rows, 0), w.rowsBetween(*previous)
     c = F.col(count)
     month_w = Window.partitionBy(*keys, F.trunc(F.col(date), "month"))
     total_w = Window.partitionBy(*keys)
-    prev_sum = F.sum(c).over(w.rowsBetween(*previous))
-    prev_n = F.count(c).over(w.rowsBetween(*previous))
+    prev_sum = F.sum(c).over(before)
+    prev_n = F.count(c).over(before)
     out = daily.select(
         *keys,
         date,
         c.cast("bigint").alias(count),
-        F.sum(c).over(w.rowsBetween(-(window_rows - 1), 0)).cast("bigint").alias("weekly_rolling_count"),
+        F.sum(c).over(week).cast("bigint").alias("weekly_rolling_count"),
         F.when(prev_n > 0, prev_sum).cast("bigint").alias("previous_weekly_rolling_count"),
         F.sum(c).over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("bigint").alias("rolling_cumulative_sum"),
         F.sum(c).over(month_w).cast("bigint").alias("monthly_cumulative_sum"),

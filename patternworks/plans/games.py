@@ -11,6 +11,7 @@ from patternworks.plans.common import load, scratch
 from patternworks.sources.sinks import read_parts, replace_part, replace_table
 from patternworks.sources.tables import SCHEMAS
 
+EDGE_KEY = ["subject_identifier", "subject_type", "object_identifier", "object_type", "edge_type"]
 DETAIL_COLS = [c.strip().split(" ")[0] for c in SCHEMAS["game_details"].split(",")]
 
 
@@ -157,9 +158,7 @@ def _player_game_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_game_edges(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """One plays_in edge per player and game with start position, points and team as JSON."""
-    edges = _player_game_edges(spark, data_dir).select(
-        "subject_identifier", "subject_type", "object_identifier", "object_type", "edge_type", "properties"
-    )
+    edges = _player_game_edges(spark, data_dir).select(*EDGE_KEY, "properties")
     return _stored(spark, edges, target or scratch(spark, "player_game_edges"), "edge_type", "plays_in")
 
 
@@ -351,15 +350,18 @@ def graph_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("left_id").alias("subject_identifier"), F.lit("player").alias("subject_type"),
         F.col("right_id").alias("object_identifier"), F.lit("player").alias("object_type"), "edge_type",
     )
-    edge_key = ["subject_identifier", "subject_type", "object_identifier", "object_type", "edge_type"]
-    edges = _player_game_edges(spark, data_dir).select(*edge_key).unionByName(pp)
+    return graph_violations(vertices, _player_game_edges(spark, data_dir).select(*EDGE_KEY).unionByName(pp))
+
+
+def graph_violations(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Rows that break each rule of the graph: known types, and one row per vertex and per edge."""
     vertex_rules = check_constraints(
         vertices, {"vertex_type": ~F.col("type").isin("player", "team", "game")},
         key=["identifier", "type"], key_rule="vertex_key",
     )
     edge_rules = check_constraints(
         edges, {"edge_type": ~F.col("edge_type").isin("plays_against", "shares_team", "plays_in", "plays_on")},
-        key=edge_key, key_rule="edge_key",
+        key=EDGE_KEY, key_rule="edge_key",
     )
     return vertex_rules.unionByName(edge_rules)
 

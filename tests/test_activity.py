@@ -10,6 +10,12 @@ from patternworks.operators import activity as act
 D = dt.date
 
 
+def test_bitmap_without_the_day_itself(spark):
+    days = _days(spark, [(1, D(2025, 3, 31)), (1, D(2025, 3, 30)), (2, D(2025, 2, 28)), (3, D(2025, 2, 27))])
+    found = {r.user_id: r.datelist_int for r in act.activity_bitmap(days, ["user_id"], D(2025, 3, 31), include_as_of=False).collect()}
+    assert found == {1: 2**31, 2: 2, 3: 0}  # one, 31 and 32 days before
+
+
 def _days(spark, rows):
     return spark.createDataFrame(rows, "user_id bigint, date date")
 

@@ -130,3 +130,42 @@ def test_assignment_parameters_with_defaults(spark):
     for r in rows:
         assert r.params == ({"color": "blue", "size": "m"} if r.variant == "test" else {"color": "gray", "size": "m"})
     assert {r.variant for r in rows} == {"control", "test"}
+
+
+def test_funnel_with_the_last_hits_of_a_day(spark):
+    rows = [(1, T(2025, 1, 1, 9), "/a"), (1, T(2025, 1, 1, 10), "/target"), (1, T(2025, 1, 1, 11), "/a")]
+    events = spark.createDataFrame(rows, "user_id bigint, event_time timestamp_ntz, url string")
+    counted = patterns.funnel_conversion(events, "user_id", "event_time", "url", "/target", 0, include_last=True)
+    assert [(r.url, r.hits, r.conversion_rate) for r in counted.collect()] == [("/a", 2, 0.5)]
+
+
+def test_rolling_frames_count_days_across_gaps(spark):
+    """A row on days 0, 6, 7 and 20: the weeks end on the row's own day."""
+    rows = [("r", dt.date(2025, 1, 1) + dt.timedelta(days=d), n) for d, n in ((0, 1), (6, 10), (7, 100), (20, 1000))]
+    daily = spark.createDataFrame(rows, "referrer string, event_date date, count bigint")
+    found = patterns.rolling_trends(daily, ["referrer"], "event_date", min_total=0, calendar=True).orderBy("event_date").collect()
+    assert [r.weekly_rolling_count for r in found] == [1, 11, 110, 1000]
+    assert [r.previous_weekly_rolling_count for r in found] == [None, None, 1, 100]
+
+
+def test_broken_graph_rules_are_counted(spark):
+    from patternworks.plans.games import EDGE_KEY, graph_violations
+
+    vertices = spark.createDataFrame([(1, "team"), (1, "team"), (1, "player"), (2, "arena")], "identifier bigint, type string")
+    edge = (1, "player", 5, "game", "plays_in")
+    edges = spark.createDataFrame([edge, edge, edge, (1, "player", 5, "game", "watches")], EDGE_KEY)
+    counts = {r.rule: r.violations for r in graph_violations(vertices, edges).collect()}
+    assert counts == {"vertex_key": 1, "vertex_type": 1, "edge_key": 2, "edge_type": 1}
+
+
+def test_broken_player_seasons_can_stop_the_job(spark, data_root, tmp_path):
+    import pytest
+
+    from patternworks.plans.players import player_seasons_quality_check
+
+    good = spark.read.parquet(f"{data_root}/sf0.001/player_seasons.parquet").dropDuplicates(["player_name", "season"])
+    good.write.parquet(f"{tmp_path}/good/player_seasons.parquet")
+    good.union(good.limit(1)).write.parquet(f"{tmp_path}/bad/player_seasons.parquet")
+    player_seasons_quality_check(spark, f"{tmp_path}/good", fail_on_errors=True)
+    with pytest.raises(ValueError, match="key or not-null"):
+        player_seasons_quality_check(spark, f"{tmp_path}/bad", fail_on_errors=True)

@@ -80,6 +80,9 @@ def test_a_stream_goes_on_in_its_target(spark, data_root, tmp_path):
     data_dir, target = f"{data_root}/sf0.001", f"{tmp_path}/parsed"
     first = hits.raw_hits_parse(spark, data_dir, target).count()
     assert hits.raw_hits_parse(spark, data_dir, target).count() == first > 0
+    # What is no JSON object is set aside, each record once.
+    unique = read_table(spark, data_dir, "raw_hits").dropDuplicates(list(h.RECORD_KEY)).count()
+    assert spark.read.parquet(f"{target}/quarantine").count() == unique - first
 
 
 def test_a_rewrite_replaces_its_table_or_type_only(spark, data_root, tmp_path):
