@@ -3,7 +3,8 @@
 The standard library's parser streams through a page and gives its text blocks, the page's lines.
 The ratio of text to tags is high in an article and low in menus. Smoothed with a Gaussian, the
 ratios fall into two clusters; the lines of the upper one show which element holds the article. All
-its blocks belong to the text, short ones too, except those in parts that are never content.
+its blocks belong to the text, short ones too, except those in parts that are never content. Where no
+``article`` or ``main`` marks the text, it can go on in other elements, so only menus are left out there.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer masthead menu "
     "modal nav navbar navigation newsletter notice popup promo promoted related replies share sharing sidebar social sponsor sponsored subscribe".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that an opening tag of the same kind ends.
 REPEATING = frozenset("p li dt dd option tr td th".split())
 #: Lines over which ratios are smoothed, and the share of the selected text that an article's element holds.
@@ -40,15 +42,20 @@ SIGMA, SHARE = 1.0, 0.6
 
 
 class Blocks(HTMLParser):
-    """Collects (text, tags, path of holders, whether it is aside) for each text block of a page."""
+    """Collects (text, tags, path of holders, whether it is aside) for each text block of a page.
+
+    ``links`` says for each block whether all its words are links, which headings never are.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = []  # tag, number, aside
         self.blocks: list[tuple[str, int, tuple[int, ...], bool]] = []
+        self.links: list[bool] = []
         self.names: dict[int, str] = {}
         self.parts: list[str] = []
         self.tags = self.count = 0
+        self.plain = False
 
     def updatepos(self, i: int, j: int) -> int:
         return j  # line numbers are not needed
@@ -58,8 +65,10 @@ class Blocks(HTMLParser):
         if text:
             path = tuple(n for tag, n, _ in self.open if tag in HOLDERS)
             self.blocks.append((text, self.tags, path, bool(self.open) and self.open[-1][2]))
+            self.links.append(not self.plain)
             self.tags = 0
         self.parts.clear()
+        self.plain = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -98,6 +107,9 @@ class Blocks(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.parts.append(data)
+        if not self.plain and any(map(str.isalnum, data)):
+            inside = {x for x, _, _ in self.open}
+            self.plain = "a" not in inside or not inside.isdisjoint(HEADINGS)
 
 
 def main_text(html: str) -> str:
@@ -118,7 +130,8 @@ def main_text(html: str) -> str:
     threshold, before = smooth.mean(), None
     while threshold != before and (smooth > threshold).any():
         before, threshold = threshold, (smooth[smooth > threshold].mean() + smooth[smooth <= threshold].mean()) / 2
-    chosen = (smooth >= (before if before is not None else threshold)) & (sizes > 0)
+    threshold = before if before is not None else threshold
+    chosen = (smooth >= threshold) & (sizes > 0)
     if not chosen.any():
         chosen = sizes > 0
     held: dict[int, float] = {}
@@ -127,10 +140,14 @@ def main_text(html: str) -> str:
             held[number] = held.get(number, 0) + sizes[i]
     # The innermost element with most of the selected text, or the whole article around it.
     holder = max((n for n, size in held.items() if size >= SHARE * sizes[chosen].sum()), default=None)
+    marked = False
     if holder is not None:
         path = next(path for _, _, path, _ in blocks if holder in path)
         holder = next((n for n in path[:path.index(holder)] if parser.names[n] in ("article", "main")), holder)
-    return "\n".join(text for text, _, path, aside in blocks if not aside and (holder is None or holder in path))
+        marked = parser.names[holder] in ("article", "main")
+    # Outside an unmarked element, short lines of nothing but links are menus; all others go on with the text.
+    more = [not marked and (not links or ratio >= threshold) for links, ratio in zip(parser.links, ratios)]
+    return "\n".join(text for (text, _, path, aside), other in zip(blocks, more) if not aside and (holder is None or holder in path or other))
 
 
 def extract(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -72,6 +72,8 @@ def test_every_speaker_gets_a_view(spark):
         ("<nav><a href=/>Home</a></nav><footer>&copy; me</footer>", ""),
         ("<head><title>T</title></head><body><ul class=menu><li>A<li>B</ul><article><h1>Big &amp; small</h1><p>One <b>long\n line</b> of text here.<p>Ok.</article><div id=comments><p>First!</div>", "Big & small\nOne long line of text here.\nOk."),
         ("<div class='sidebar'>Links</div><div><p>Plain page text that goes on for a while.</p><script>var t='</p>'</script><p>End</p></div>", "Plain page text that goes on for a while.\nEnd"),
+        (f"<div><div><p>{'long ' * 140}</p></div><div><p>{'rest ' * 60}</p></div><div>End.</div></div>", f"{('long ' * 140).strip()}\n{('rest ' * 60).strip()}\nEnd."),
+        (f"<div><a>Home</a> | <a>News</a></div><section><h2><a>Title</a></h2></section><section>{'long ' * 140}</section><section>By <a>Ann</a></section>", f"Title\n{('long ' * 140).strip()}\nBy Ann"),
     ],
 )
 def test_main_text(html, text):
