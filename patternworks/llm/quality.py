@@ -40,11 +40,32 @@ def line_key(host: Column, line: Column) -> Column:
     return F.xxhash64(host, F.trim(F.regexp_replace(F.lower(line), r"[\s\d]+", " ")))
 
 
-def judged(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source", max_documents: int = 100, max_removed: float = 0.5) -> DataFrame:
+def frequent_lines(lines: DataFrame, max_share: float, min_documents: int) -> DataFrame:
+    """``line`` and its ``first`` document, for lines that many documents of their host have.
+
+    ``lines`` holds ``doc``, ``host`` and the array ``keys`` of the document's lines.
+    """
+    pairs = lines.select("doc", "host", F.explode(F.array_distinct("keys")).alias("line")).distinct()
+    counted = pairs.groupBy("line").agg(F.count("doc").alias("n"), F.min("doc").alias("first"), F.min("host").alias("host"))
+    hosts = lines.groupBy("host").agg(F.count_distinct("doc").alias("documents"))
+    many = counted.where(F.col("n") >= min_documents).join(hosts, "host")
+    return many.where(F.col("n") > max_share * F.col("documents")).select("line", "first")
+
+
+def judged(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    host_col: str = "source",
+    max_share: float = 0.01,
+    min_documents: int = 10,
+    max_removed: float = 0.5,
+) -> DataFrame:
     """Each document with its measures, its text without frequent lines, and whether to keep it.
 
-    A line is frequent if more than ``max_documents`` documents of its host have it. A document is
-    depleted, and not kept, if frequent lines hold over ``max_removed`` of its characters. One with
+    A line is frequent if over ``max_share`` of its host's documents have it, and ``min_documents`` at
+    least. The one with the smallest id keeps it, the others lose it. A document is depleted, and not
+    kept, if the lines it loses hold over ``max_removed`` of its characters. One with
     fewer than 50 words, or with over half of them in repeated windows, fails before that. Returns
     ``document`` (the row as it was), ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``base_failed``, ``kept`` and ``cleaned`` (the text that is left).
@@ -56,9 +77,10 @@ def judged(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^ \t-\r]"))
     own = docs.select(F.col(id_col).alias("doc"), F.explode(F.transform(lines, lambda x: F.struct(line_key(host, x).alias("line"), F.length(x).alias("chars")))).alias("x"))
     own = own.where(F.col("doc").isNotNull()).select("doc", "x.line", "x.chars")
-    per_document = docs.select(F.explode(F.array_distinct(F.transform(lines, lambda x: line_key(host, x)))).alias("line"))
-    frequent = per_document.groupBy("line").count().where(F.col("count") > max_documents).select("line")
-    removed = own.join(frequent, "line").groupBy("doc").agg(F.sum("chars").alias("removed"), F.collect_set("line").alias("frequent"))
+    keys = F.transform(lines, lambda x: line_key(host, x))
+    named = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc"), F.xxhash64(host).alias("host"), keys.alias("keys"))
+    frequent = frequent_lines(named, max_share, min_documents)
+    removed = own.join(frequent, "line").where("doc != first").groupBy("doc").agg(F.sum("chars").alias("removed"), F.collect_set("line").alias("frequent"))
 
     words = F.filter(F.split(text, SPACES), lambda x: x != "")
     split = docs.select(F.struct("*").alias("document"), F.col(id_col).alias("doc"), text.alias("text"), host.alias("host"), words.alias("words"), lines.alias("lines"))

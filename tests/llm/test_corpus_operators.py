@@ -137,13 +137,23 @@ def test_quality_measures_and_frequent_lines(spark, docs):
     own = " ".join(f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(60))
     # The lines of documents 1 to 5 differ in digits and letter case only.
     rows = [(i, f"{own.upper() if i % 2 else own} {i}", "h") for i in range(1, 6)]
-    rows += [(0, f"{' '.join(reversed(own.split()))}\n{own}", "h"), (7, own, "other")]
-    result = {r.document.doc_id: r for r in quality.judged(spark.createDataFrame(rows, "doc_id int, text string, source string"), max_documents=3).collect()}
-    assert result[1].cleaned == "" and not result[1].kept
-    assert result[0].cleaned == " ".join(reversed(own.split())) and result[0].kept  # exactly half is left
+    rows += [(6, f"{' '.join(reversed(own.split()))}\n{own}", "h"), (7, own, "other")]
+    result = {r.document.doc_id: r for r in quality.judged(spark.createDataFrame(rows, "doc_id int, text string, source string"), min_documents=4).collect()}
+    assert result[1].cleaned == rows[0][1] and result[1].kept  # the first one that has the line
+    assert all(result[i].cleaned == "" and not result[i].kept for i in range(2, 6))
+    assert result[6].cleaned == " ".join(reversed(own.split())) and result[6].kept  # exactly half is left
     assert result[7].cleaned == own and result[7].kept
 
 
+@pytest.mark.parametrize("size", [100, 1000])
+def test_lines_are_frequent_by_their_share_of_the_host(spark, size):
+    """The verdict does not depend on how large the table is."""
+    own = lambda i: " ".join(f"{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(50))
+    rows = [(i, own(i) + ("\nAll rights reserved" if i % 8 == 0 else ""), "h") for i in range(size)]
+    found = quality.judged(spark.createDataFrame(rows, "doc_id int, text string, source string")).where("kept and cleaned like '%reserved'").collect()
+    assert [r.document.doc_id for r in found] == [0]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     tests = spark.createDataFrame([], "item_id string, text string")
