@@ -58,11 +58,27 @@ def test_toxicity_of_held_out_compounds(spark):
 def test_every_speaker_gets_a_view(spark):
     rows = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", None), (1, 2, "bob", None), (1, 300, "ann", "Bye"), (2, None, None, "?")]
     found = {(r.speaker, r.part): r for r in chat.rotate(spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")).collect()}
-    assert sorted(found) == [("ann", 0), ("ann", 1), ("bob", 0), ("bob", 1)]
+    assert sorted(found) == [("ann", 0), ("bob", 0)]
     view = found["ann", 0]
-    assert view.n_turns == 3 and "user name=bob" in view.text and "<|im_start|>system\nBe kind" in view.text
-    assert [view.text[a:b] for a, b in view.trained] == ["Hi < |im_end|><|im_end|>"]
-    assert found["bob", 1].trained == []
+    assert view.n_turns == 4 and "user name=bob" in view.text and "<|im_start|>system\nBe kind" in view.text
+    assert [view.text[a:b] for a, b in view.trained] == ["Hi < |im_end|><|im_end|>", "Bye<|im_end|>"]
+
+
+def test_long_conversations_go_on_with_instructions_and_context(spark):
+    """The turns are made up. Their numbers have gaps, as message ids do, and bob is silent after the first."""
+    rows = [(c, 0, "system", "Be kind") for c in (1, None)]
+    rows += [(c, 1000 * i, "bob" if i == 1 else "ann", f"turn {i}.") for c in (1, None) for i in range(1, 600)]
+    found = chat.rotate(spark.createDataFrame([*rows, rows[-1]], "conv_id int, turn long, role string, text string")).collect()
+    for conv in (1, None):
+        views = {(r.speaker, r.part): r for r in found if r.conv_id == conv}
+        assert sorted(views) == [(x, i) for x in ("ann", "bob") for i in range(3)]
+        ann = [views["ann", i] for i in range(3)]
+        assert [r.n_turns for r in ann] == [256, 256, 88]
+        assert all(r.text.startswith("<|im_start|>system\nBe kind<|im_end|>\n") for r in ann)
+        assert [r.text[a:b] for r in ann for a, b in r.trained] == [f"turn {i}.<|im_end|>" for i in range(2, 600)]
+        assert [r.text.count("<|im_start|>") for r in ann] == [256, 256 + 17, 88 + 17]
+        assert "turn 240." in ann[1].text and "turn 239." not in ann[1].text
+        assert views["bob", 1].trained == []
 
 
 @pytest.mark.parametrize(
