@@ -75,12 +75,11 @@ def judged(
     """
     text, host = F.coalesce(F.col(text_col).cast("string"), F.lit("")), F.col(host_col).cast("string")
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^ \t-\r]"))
-    own = docs.select(F.col(id_col).alias("doc"), F.explode(F.transform(lines, lambda x: F.struct(line_key(host, x).alias("line"), F.length(x).alias("chars")))).alias("x"))
-    own = own.where(F.col("doc").isNotNull()).select("doc", "x.line", "x.chars")
     keys = F.transform(lines, lambda x: line_key(host, x))
     named = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc"), F.xxhash64(host).alias("host"), keys.alias("keys"))
     frequent = frequent_lines(named, max_share, min_documents)
-    removed = own.join(frequent, "line").where("doc != first").groupBy("doc").agg(F.sum("chars").alias("removed"), F.collect_set("line").alias("frequent"))
+    own = named.select("doc", F.explode(F.array_distinct("keys")).alias("line"))
+    removed = own.join(frequent, "line").where("doc != first").groupBy("doc").agg(F.collect_set("line").alias("frequent"))
 
     words = F.filter(F.split(text, SPACES), lambda x: x != "")
     split = docs.select(F.struct("*").alias("document"), F.col(id_col).alias("doc"), text.alias("text"), host.alias("host"), words.alias("words"), lines.alias("lines"))
@@ -92,9 +91,13 @@ def judged(
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words",
         F.coalesce(F.aggregate("lines", F.lit(0).cast("long"), lambda n, x: n + F.length(x)), F.lit(0)).alias("chars"),
+        F.transform("lines", lambda x: F.struct(line_key(F.col("host"), x).alias("line"), F.length(x).alias("chars"))).alias("sized"),
     )
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    depleted = F.coalesce(F.col("removed"), F.lit(0)) > max_removed * F.col("chars")
+    # Each row loses its own lines only, also where several rows have the same id.
+    gone = F.filter("sized", lambda x: F.array_contains("frequent", x["line"]))
+    lost = F.coalesce(F.aggregate(gone, F.lit(0).cast("long"), lambda n, x: n + x["chars"]), F.lit(0))
+    depleted = lost > max_removed * F.col("chars")
     left = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("frequent", line_key(F.col("host"), x)))
     return base.join(removed, "doc", "left").select(
         "document", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

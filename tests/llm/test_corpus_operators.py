@@ -154,6 +154,14 @@ def test_lines_are_frequent_by_their_share_of_the_host(spark, size):
     assert [r.document.doc_id for r in found] == [0]
 
 
+def test_repeated_rows_lose_only_their_own_lines(spark):
+    own = " ".join(f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(60))
+    common = "shared words " * 10
+    rows = [(i, common, "h") for i in range(10)] + [(20, f"{own}\n{common}", "h")] * 3
+    found = quality.judged(spark.createDataFrame(rows, "doc_id int, text string, source string")).where("document.doc_id = 20").collect()
+    assert [(r.kept, r.cleaned) for r in found] == [(True, own)] * 3
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     tests = spark.createDataFrame([], "item_id string, text string")
