@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patternworks.llm import chat, decontamination, html_text, passage_dedup, pieces, quality, simhash, suffix_dedup, token_counts, toxicity
+from patternworks.llm import chat, decontamination, html_text, passage_dedup, pieces, quality, simhash, suffix_dedup, token_counts, toxicity, whitening
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -114,3 +114,23 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     found = html_text.extract(table(spark, data_dir, "pages"))
     return found.select("document.page_id", "document.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete embedding in its first 32 principal components, each scaled to variance one.
+
+    The entries are first put on a grid of 1/64. ``deviation`` is the squared distance from the
+    mean, times the squared number of rows, so that it is a whole number.
+    """
+    grid = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64) + 1_000_000)
+    vectors = whitening.complete(table(spark, data_dir, "embeddings"), "embedding").select("vec_id", grid.alias("vector"))
+    model = whitening.fit(vectors, components=32)
+    found = whitening.whiten(vectors, model)
+    sums, n = F.array(*(F.lit(int(s)) for s in model.sums)).cast("array<long>"), F.lit(model.n).cast("long")
+    deviation = F.aggregate(F.zip_with("row.vector", sums, lambda x, s: n * x - s), F.lit(0).cast("long"), lambda total, x: total + x * x)
+    explained = F.array(*(F.lit(float(x)) for x in model.explained)).cast("array<double>")
+    rows = found.select("row.vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(whitening.identity_error(found, model)).alias("identity_error"),
+    )
