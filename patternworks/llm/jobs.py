@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patternworks.llm import chat, decontamination, html_text, passage_dedup, pieces, quality, simhash, suffix_dedup, token_counts, toxicity, whitening
+from patternworks.llm import chat, decontamination, html_text, passage_dedup, pieces, quality, shingle_join, simhash, suffix_dedup, token_counts, toxicity, whitening
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,6 +51,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select(F.col("doc").alias("doc_id"), F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id"))
 
 
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of distinct 4-word shingles and the smallest id in its group of documents that share 85% of them."""
+    groups = shingle_join.similar_documents(table(spark, data_dir, "documents"), shingle=4, percent=85)
+    return groups.select(F.col("doc").alias("doc_id"), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words inside 10-word windows of benchmark items, and the items they come from."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")

@@ -76,7 +76,7 @@ def refined(a: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if step == STEPS or error >= before / 2:  # rounding is all that is left
             return e, x + x @ r / 2
         before, step = error, step + 1
-        close = max(error, CLOSE * size)
+        close = max(100 * error, CLOSE * size)  # over wider gaps each step gains two digits or more
         gap = e[None, :] - e[:, None]
         apart = np.abs(gap) > close
         x = x + x @ np.where(apart, (s + e * r) / np.where(apart, gap, 1), r / 2)
