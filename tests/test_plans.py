@@ -3,6 +3,7 @@
 import pytest
 
 from patternworks.plans import games, hits, matches, web_activity, web_reports
+from patternworks.plans.common import load
 
 
 def _plan(df, capsys) -> str:
@@ -40,7 +41,8 @@ def test_retention_makes_no_row_per_idle_day(spark, data_root, capsys):
 
 
 def test_browser_days_are_reduced_before_the_join(spark, data_root, capsys):
-    plan = _plan(web_activity._browser_days(spark, f"{data_root}/sf0.001"), capsys)
+    events, devices = (load(spark, f"{data_root}/sf0.001", name) for name in ("web_events", "devices"))
+    plan = _plan(web_activity._browser_days(events, devices), capsys)
     tree = plan[: plan.index("(1) ")]
     assert "HashAggregate" in tree[tree.index("Join"):].split("Scan")[0]
 
