@@ -281,3 +281,13 @@ def state_transitions(snapshots: DataFrame, key: str, period: str, active: str =
         .otherwise(F.lit("Stayed Retired"))
     )
     return snapshots.select(key, period, active, state.alias("state"))
+
+
+def as_of(facts: DataFrame, history: DataFrame, key: str, period: str, start_col: str = "start_season", end_col: str = "end_season") -> DataFrame:
+    """Each fact with the columns of its key's history run that was valid in the fact's ``period``.
+
+    Runs of one key must not overlap. A fact without a run, or without a key, keeps its row with nulls.
+    """
+    runs = history.withColumnRenamed(key, "_key")
+    valid = (F.col(key) == F.col("_key")) & F.col(period).between(F.col(start_col), F.col(end_col))
+    return facts.join(runs, valid, "left").drop("_key", start_col, end_col)

@@ -91,3 +91,24 @@ def cooccurrence_edges(
         rn = names.select(F.col(entity).alias("right_id"), F.col(name_col).alias("right_name"))
         out = out.join(ln, "left_id", "left").join(rn, "right_id", "left")
     return out
+
+
+def separations(links: DataFrame, start: int, folder: str) -> DataFrame:
+    """(node, separation): the fewest links on any chain from ``start``, for every node that one reaches.
+
+    ``links`` (a, b) holds each link both ways round. Each step follows the links of the nodes found
+    last and is written to its own folder under ``folder``, until a step finds nothing new. A node's
+    neighbours are at most one link nearer or farther, so only the last two steps are searched for them.
+    """
+    spark, step = links.sparkSession, 0
+    found, before = spark.range(1).select(F.lit(start).cast("long").alias("node")), None
+    while True:
+        path = f"{folder}/separation={step}"
+        found.write.mode("overwrite").parquet(path)
+        last = spark.read.schema("node long").parquet(path)
+        if last.isEmpty():
+            return spark.read.schema("node long, separation int").parquet(folder)
+        found = links.join(last.withColumnRenamed("node", "a"), "a", "left_semi").select(F.col("b").alias("node")).distinct()
+        for known in (last, before):
+            found = found.join(known, "node", "left_anti") if known is not None else found
+        before, step = last, step + 1

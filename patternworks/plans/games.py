@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from patternworks.operators import graph, patterns
 from patternworks.operators.quality import check_constraints
-from patternworks.plans.common import load, scratch
+from patternworks.plans.common import load, materialize, scratch
 from patternworks.sources.sinks import read_parts, replace_part, replace_table
 from patternworks.sources.tables import SCHEMAS
 
@@ -370,3 +370,23 @@ GRAPH_CONSTRAINT_CHECK_SQL = """
 SELECT * FROM (VALUES ('vertex_key', CAST(0 AS BIGINT)), ('vertex_type', CAST(0 AS BIGINT)),
                       ('edge_key', CAST(0 AS BIGINT)), ('edge_type', CAST(0 AS BIGINT))) AS t(rule, violations)
 """
+
+
+def teammate_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many teammate links separate each player from the one with the most games; null if no chain does."""
+    work = scratch(spark, "teammate_separation")
+    details = load(spark, data_dir, "game_details").where("player_id is not null")
+    players = details.groupBy("player_id").agg(F.countDistinct("game_id").alias("games"))
+    start = players.orderBy(F.desc("games"), "player_id").first()
+    start = start and start["player_id"]
+    # Most line-ups return in many games; each is paired up once.
+    line_ups = details.where("game_id is not null and team_id is not null").groupBy("game_id", "team_id").agg(
+        F.array_sort(F.collect_set("player_id")).alias("players")
+    )
+    pairs = line_ups.select("players").distinct().select("players", F.explode("players").alias("a")).select("a", F.explode("players").alias("b"))
+    links = materialize(pairs.where("a <> b").distinct(), f"{work}/links")
+    reached = graph.separations(links, start or 0, f"{work}/steps").withColumnRenamed("node", "player_id")
+    teammates = links.groupBy(F.col("a").alias("player_id")).agg(F.count("*").alias("teammates"))
+    return players.join(teammates, "player_id", "left").join(reached, "player_id", "left").select(
+        "player_id", F.lit(start).cast("long").alias("start_player_id"), F.coalesce("teammates", F.lit(0)).cast("long").alias("teammates"), "separation"
+    )

@@ -312,3 +312,37 @@ def player_seasons_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 PLAYER_SEASONS_INGEST_SQL = """
 SELECT DISTINCT ON (player_name, season) * FROM player_seasons WHERE player_name IS NOT NULL AND season IS NOT NULL
 """
+
+
+def points_by_scoring_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points per season and scoring class, each player classed as the history stood in the game's season.
+
+    Games of players whose history doesn't cover the season count as 'unknown'. Appearances are summed
+    up per player and season before they meet the history.
+    """
+    snaps, last = _compact_snapshots(spark, data_dir)
+    history = dim.scd2_backfill(
+        snaps, "player_name", "current_season", ["scoring_class"], F.lit(last), "start_season", "end_season", "current_season"
+    ).drop("current_season")
+    box_scores = load(spark, data_dir, "game_details").groupBy("game_id", "player_id", "player_name").agg(F.max("pts").cast("double").alias("pts"))
+    seasons = load(spark, data_dir, "games").select("game_id", "season").distinct()
+    per_player = box_scores.join(seasons, "game_id").groupBy("season", "player_id", "player_name").agg(
+        F.count("pts").alias("appearances"), F.sum("pts").alias("points")
+    )
+    classed = dim.as_of(per_player, history, "player_name", "season")
+    total, appearances = F.coalesce(F.sum("points"), F.lit(0.0)), F.sum("appearances")
+    return classed.groupBy("season", F.coalesce("scoring_class", F.lit("unknown")).alias("scoring_class")).agg(
+        F.countDistinct("player_id").alias("players"), appearances.alias("appearances"), total.alias("total_points"),
+        F.when(appearances > 0, total / appearances).alias("mean_points"),
+    )
+
+
+POINTS_BY_SCORING_CLASS_SQL = _PLAYER_SNAPSHOTS_SQL + """,
+box AS (SELECT game_id, player_id, player_name, CAST(max(pts) AS DOUBLE) AS pts FROM game_details GROUP BY ALL),
+classed AS (SELECT g.season, coalesce(snap.scoring_class, 'unknown') AS scoring_class, player_id, pts
+            FROM box JOIN (SELECT DISTINCT game_id, season FROM games) g USING (game_id)
+            LEFT JOIN snap ON snap.player_name = box.player_name AND snap.season = g.season)
+SELECT season, scoring_class, count(DISTINCT player_id) AS players, count(pts) AS appearances,
+       coalesce(sum(pts), 0.0) AS total_points, sum(pts) / nullif(count(pts), 0) AS mean_points
+FROM classed GROUP BY season, scoring_class
+"""

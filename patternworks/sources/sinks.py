@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+#: Files that mark a version as finished: its own, or Spark's, which a cluster may switch off.
+FINISHED = "{_FINISHED,_SUCCESS}"
+
 
 def rebalanced(df: DataFrame, partition_by: list[str] | tuple[str, ...]) -> DataFrame:
     """Rows grouped by partition value before a partitioned write, in evenly sized tasks.
@@ -88,7 +91,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def _matching(spark: SparkSession, pattern: str) -> list[str]:
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders whose path matches a glob pattern."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return [f.getPath().toString() for f in fs.globStatus(hpath) or []]
@@ -97,8 +101,8 @@ def _matching(spark: SparkSession, pattern: str) -> list[str]:
 def newest_versions(spark: SparkSession, pattern: str) -> list[str]:
     """The newest finished version of every folder that matches ``pattern``, as paths."""
     newest: dict[str, int] = {}
-    for marker in _matching(spark, f"{pattern.rstrip('/')}/version=*/_SUCCESS"):
-        folder, _, number = marker.removesuffix("/_SUCCESS").rpartition("/version=")
+    for marker in matching_paths(spark, f"{pattern.rstrip('/')}/version=*/{FINISHED}"):
+        folder, _, number = marker.rpartition("/")[0].rpartition("/version=")
         newest[folder] = max(newest.get(folder, 0), int(number))
     return sorted(f"{folder}/version={number}" for folder, number in newest.items())
 
@@ -106,13 +110,26 @@ def newest_versions(spark: SparkSession, pattern: str) -> list[str]:
 def write_version(df: DataFrame, folder: str, partition_by: list[str] | tuple[str, ...] = ()) -> str:
     """Write ``df`` as the next version in ``folder`` and return the version's path."""
     folder = folder.rstrip("/")
-    taken = [int(path.rpartition("=")[2]) for path in _matching(df.sparkSession, f"{folder}/version=*")]
+    taken = [int(path.rpartition("=")[2]) for path in matching_paths(df.sparkSession, f"{folder}/version=*")]
     path = f"{folder}/version={max(taken, default=0) + 1}"
     writer = (rebalanced(df, partition_by) if partition_by else df).write
     (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+    marker = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_FINISHED")
+    marker.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).create(marker).close()
     return path
 
 
+def read_newest(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    """A table in versions that each hold some values of the partition ``column``: the newest rows of every value."""
+    newest: dict[str, tuple[int, str]] = {}
+    for marker in matching_paths(spark, f"{folder.rstrip('/')}/version=*/{FINISHED}"):
+        version = marker.rpartition("/")[0]
+        for path in matching_paths(spark, f"{version}/{column}=*"):
+            value = path.rpartition("/")[2]
+            newest[value] = max(newest.get(value, (0, "")), (int(version.rpartition("=")[2]), path))
+    return spark.read.option("basePath", folder).parquet(*(path for _, path in newest.values())).drop("version")
+
+
 def replace_table(df: DataFrame, folder: str, partition_by: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Make ``df`` the content of the versioned table in ``folder`` and return it as stored."""
     return df.sparkSession.read.schema(df.schema).parquet(write_version(df, folder, partition_by)).select(*df.columns)

@@ -9,10 +9,10 @@ from oracle import assert_same_rows, duck, duck_rows, spark_rows
 from patternworks.plans import actors, games, hits, players, web_activity
 from patternworks.plans.common import advance_period
 from patternworks.plans.hits import MAX_FILES
-from patternworks.sources.sinks import newest_versions, read_parts, replace_table, write_version
+from patternworks.sources.sinks import newest_versions, read_newest, read_parts, replace_table, write_version
 from patternworks.sources.tables import read_table
 from patternworks.streaming import hits as h
-from patternworks.streaming import jobs
+from patternworks.streaming import jobs, offsets
 from patternworks.streaming import windows as win
 
 
@@ -38,6 +38,39 @@ def test_no_record_is_lost_or_doubled_over_many_batches(spark, data_root, tmp_pa
     assert load() == wanted
 
 
+def test_daily_facts_do_not_depend_on_batches_order_or_restarts(spark, data_root, tmp_path):
+    """Records arrive in random order, one file per batch, some of them twice, and the job is started twice."""
+    raw = read_table(spark, f"{data_root}/odd", "raw_hits")
+    landed = f"{tmp_path}/landed"
+    for n in range(2):
+        raw.where(F.abs(F.hash("kafka_offset")) % 2 >= 1 - n).orderBy(F.rand(n)).repartition(3).write.mode("append").parquet(landed)
+        paths = [f"{tmp_path}/{name}" for name in ("hits", "facts", "bad", "checkpoint")]
+        jobs.run(jobs.daily_facts_job(jobs.read_files(spark, landed, 1), *paths))
+    found = read_newest(spark, f"{tmp_path}/facts", "event_date").select(*hits.FACT_COLS)
+    assert_same_rows(spark_rows(found), duck_rows(duck(f"{data_root}/odd"), hits.HITS_STREAM_TO_DAILY_FACTS_SQL))
+    kept = spark.read.parquet(f"{tmp_path}/hits").count() + spark.read.parquet(f"{tmp_path}/bad").count()
+    assert kept == raw.select(*h.RECORD_KEY).distinct().count()
+
+
+def test_delivered_offsets_become_few_ranges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(offsets, "BLOCK", 100)
+    ledger = f"{tmp_path}/ledger"
+
+    def batch(numbers):
+        return spark.createDataFrame([("t", 0, n) for n in numbers], "topic string, kafka_partition int, kafka_offset bigint")
+
+    deliveries = [range(0, 150), range(160, 170), [*range(140, 165), 140, 400]]
+    new = []
+    for i, numbers in enumerate(deliveries):
+        for _ in range(2):  # as if each batch had failed once after it was entered
+            first = offsets.first_deliveries(batch(numbers), ledger, i)
+            offsets.remember_deliveries(first, ledger, i)
+        new.append(sorted(r.kafka_offset for r in first.collect()))
+    assert new == [list(range(150)), list(range(160, 170)), [*range(150, 160), 400]]
+    stored = spark.read.parquet(f"{ledger}/batch_id=2").select("low", "high").orderBy("low").collect()
+    assert list(map(tuple, stored)) == [(0, 99), (100, 169), (400, 400)]
+
+
 def test_records_of_two_topics_stay_apart(spark):
     """Partition and offset alone don't identify a record."""
     value = '{"ip": "1.2.3.4", "url": "/", "host": "h"}'

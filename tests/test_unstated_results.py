@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same_rows, duck, duck_rows
+from patternworks.operators import graph
 from patternworks.plans import games, hits, matches, web_reports
 from patternworks.streaming import hits as h
 from patternworks.streaming import windows as win
@@ -81,3 +82,37 @@ def test_layout_comparisons_report_every_row(spark, data_root):
     sizes = {r.layout: r for r in web_reports.events_sort_layout_sizes(spark, data_dir).collect()}
     assert set(sizes) == {"unsorted", "local_sort", "global_sort"}
     assert all(r.rows == events and r.bytes > 0 for r in sizes.values())
+
+
+def _separations(links, start):
+    """Fewest links from the start to each node, by a queue."""
+    found, queue = {start: 0}, [start]
+    for node in queue:
+        for other in links.get(node, ()):
+            if other not in found:
+                found[other] = found[node] + 1
+                queue.append(other)
+    return found
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_teammate_separation_equals_a_queue_based_search(spark, data_root, scale):
+    con = duck(f"{data_root}/{scale}")
+    start = con.sql("SELECT player_id FROM game_details WHERE player_id IS NOT NULL GROUP BY 1 ORDER BY count(DISTINCT game_id) DESC, 1").fetchone()[0]
+    links = {}
+    for a, b in con.sql("SELECT DISTINCT a.player_id, b.player_id FROM game_details a JOIN game_details b USING (game_id, team_id) WHERE a.player_id <> b.player_id").fetchall():
+        links.setdefault(a, set()).add(b)
+    found = _separations(links, start)
+    players = [p for (p,) in con.sql("SELECT DISTINCT player_id FROM game_details WHERE player_id IS NOT NULL").fetchall()]
+    wanted = [(p, start, len(links.get(p, ())), found.get(p)) for p in players]
+    assert_same_rows(list(map(tuple, games.teammate_separation(spark, f"{data_root}/{scale}").collect())), wanted, scale)
+
+
+def test_separations_follow_long_chains_and_leave_other_islands_out(spark, tmp_path):
+    pairs = [(i, i + 1) for i in range(12)] + [(12, 0), (3, 20), (50, 51)]
+    links = spark.createDataFrame([*pairs, *((b, a) for a, b in pairs)], "a long, b long")
+    neighbours = {}
+    for a, b in links.collect():
+        neighbours.setdefault(a, set()).add(b)
+    found = graph.separations(links, 0, f"{tmp_path}/steps").collect()
+    assert sorted(map(tuple, found)) == sorted(_separations(neighbours, 0).items())
