@@ -98,7 +98,7 @@ def _separations(links, start):
 @pytest.mark.parametrize("scale", SCALES)
 def test_teammate_separation_equals_a_queue_based_search(spark, data_root, scale):
     con = duck(f"{data_root}/{scale}")
-    start = con.sql("SELECT player_id FROM game_details WHERE player_id IS NOT NULL GROUP BY 1 ORDER BY count(DISTINCT game_id) DESC, 1").fetchone()[0]
+    start = con.sql("SELECT player_id FROM game_details WHERE player_id IS NOT NULL GROUP BY 1 ORDER BY count(DISTINCT game_id) DESC, 1 LIMIT 1").fetchall()[0][0]
     links = {}
     for a, b in con.sql("SELECT DISTINCT a.player_id, b.player_id FROM game_details a JOIN game_details b USING (game_id, team_id) WHERE a.player_id <> b.player_id").fetchall():
         links.setdefault(a, set()).add(b)
