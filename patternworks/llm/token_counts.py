@@ -17,8 +17,10 @@ reads independently, so that a stretch met before is not encoded again.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -75,15 +77,40 @@ def count_long(text: str, model: Tokenizer, chunk: int = CHUNK, overlap: int = O
     return total + count - begun
 
 
-def count_short(texts: list[str], model: Tokenizer, counts: dict[str, int]) -> list[int]:
-    """Tokens of each text; ``counts`` remembers those of the stretches between spaces."""
-    split = [x.replace("\n", " ").split(" ") for x in texts]
-    new = list({x for words in split for x in words if x not in counts})
-    counts.update(zip(new, map(len, model.encode_batch_fast(new, add_special_tokens=False))))
-    totals = [sum(map(counts.__getitem__, words)) for words in split]
-    if len(counts) > REMEMBERED:
-        counts.clear()
-    return totals
+class ShortTexts:
+    """Counts tokens of short texts and remembers those of the stretches between spaces that return.
+
+    Most stretches never do. What is new in a text is encoded together, which costs less than one by
+    one, and a stretch is encoded by itself and remembered only when it comes up again.
+    """
+
+    def __init__(self, model: Tokenizer):
+        self.model, self.counts, self.met = model, {}, set()
+
+    def tokens(self, texts: list[str]) -> list[int]:
+        return [len(x) for x in self.model.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def count(self, texts: list[str]) -> list[int]:
+        counts, met = self.counts, self.met
+        split = [x.replace("\n", " ").split(" ") for x in texts]
+        new = [[x for x in words if x not in counts] for words in split]
+        times = Counter(chain.from_iterable(new))
+        again = [x for x, n in times.items() if n > 1 or hash(x) in met]
+        counts.update(zip(again, self.tokens(again)))
+        met.update(map(hash, times))
+        rest = self.tokens([" ".join([x for x in words if x not in counts]) for words in new])
+        totals = [n + sum(filter(None, map(counts.get, words))) for n, words in zip(rest, split)]
+        if len(counts) > REMEMBERED:  # the older half goes
+            self.counts = dict(islice(counts.items(), len(counts) // 2, None))
+        if len(met) > 2 * REMEMBERED:
+            met.clear()
+        return totals
+
+
+@lru_cache(maxsize=2)
+def short_texts(definition: str) -> ShortTexts:
+    """Kept by each Python worker from one task to the next."""
+    return ShortTexts(tokenizer(definition))
 
 
 def count_tokens(docs: DataFrame, path: str, text_col: str = "text") -> DataFrame:
@@ -98,14 +125,14 @@ def count_tokens(docs: DataFrame, path: str, text_col: str = "text") -> DataFram
     rows = docs.select(F.struct("*").alias("document"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, remembered = tokenizer(definition.value), {}
+        model, short_ones = tokenizer(definition.value), short_texts(definition.value)
         for batch in batches:
             texts = [x or "" for x in batch.column("document").field(text_col).cast(pa.string()).to_pylist()]
             counts = [0] * len(texts)
             short = [i for i, x in enumerate(texts) if len(x) <= CHUNK]
             for at in range(0, len(short), 512):
                 part = short[at:at + 512]
-                for i, tokens in zip(part, count_short([texts[i] for i in part], model, remembered)):
+                for i, tokens in zip(part, short_ones.count([texts[i] for i in part])):
                     counts[i] = tokens
             for i, text in enumerate(texts):
                 if len(text) > CHUNK:

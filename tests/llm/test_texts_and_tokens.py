@@ -22,10 +22,12 @@ def _tokenizer_file(name):
 def test_spliced_chunks_count_like_the_whole_text():
     with open(_tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
         model = token_counts.tokenizer(file.read())
-    for text in [*_texts(300, 900), "x" * 2000, "ab " * 900]:
+    texts, short = [*_texts(300, 900), "x" * 2000, "ab " * 900], token_counts.ShortTexts(model)
+    for text in texts:
         whole = len(model.encode(text, add_special_tokens=False).ids)
         assert token_counts.count_long(text, model, chunk=200, overlap=80) == whole
-        assert token_counts.count_short([text], model, {}) == [whole]
+        assert short.count([text, text]) == [whole, whole] and short.count([text]) == [whole]
+    assert short.count(texts) == token_counts.ShortTexts(model).count(texts)
 
 
 def test_both_libraries_encode_alike_and_decode(spark):
