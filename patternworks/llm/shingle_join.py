@@ -2,8 +2,8 @@
 
 Two sets with a Jaccard similarity of ``percent`` or more have nearly equal sizes and differ in few
 shingles: in at most k, which follows from their sizes. All shingles are dealt over k / 2 + 1 parts of
-three cells each. In some part the two sets then differ in at most one shingle, so two of its three
-cells agree. Each set thus gets a signature for every two cells of a part, and similar sets share one.
+two cells each. In some part the two sets then differ in at most one shingle, so one of its cells
+agrees. Each set gets a signature for every subset of one cell in each part, and similar sets share one.
 The sets themselves decide whether documents that share a signature are linked.
 """
 
@@ -22,10 +22,10 @@ from patternworks.llm.components import connected_components
 from patternworks.llm.minimizers import BASE, mixed, utf8
 from patternworks.plans.common import materialize, scratch
 
-#: Times that shingles are dealt anew for a set that left two cells empty.
+#: Times that shingles are dealt anew for a set that left a cell empty.
 DEALS = 8
 #: Pairs still to compare, per row, from which on whole groups are first compared with one member.
-CROWD = 8
+CROWD = 2
 
 
 def shingles(text: bytes, length: int) -> np.ndarray:
@@ -59,18 +59,15 @@ class Signatures:
         most = 2 * self.tops[band] * (100 - self.percent) // (100 + self.percent)  # shingles that only one of two sets has
         if not most:
             return np.zeros(0, np.uint64)  # only equal sets are similar
-        parts, found = most // 2 + 1, []
+        cells, found = 2 * (most // 2 + 1), []
         for deal in range(DEALS):
             codes = mixed(hashes + np.uint64(deal * BASE % 2**64))
-            cells = (codes % np.uint64(3 * parts)).astype(np.int64)
-            sums, counts = np.zeros(3 * parts, np.uint64), np.bincount(cells, minlength=3 * parts).reshape(-1, 3)
-            np.add.at(sums, cells, codes)
-            sums = sums.reshape(-1, 3)
-            names = np.arange(3 * parts, dtype=np.uint64) + np.uint64((band * DEALS + deal) << 40)
-            two = mixed((sums.sum(axis=1, keepdims=True) - sums).ravel() + mixed(names + np.uint64(1)))
-            empty = (counts.sum(axis=1, keepdims=True) == counts).ravel()
-            # Two empty cells say nothing, but many sets have them. Those sets meet in another deal.
-            found.append(two if deal == DEALS - 1 else two[~empty])
+            at, sums = (codes % np.uint64(cells)).astype(np.int64), np.zeros(cells, np.uint64)
+            np.add.at(sums, at, codes)
+            names = np.arange(1, cells + 1, dtype=np.uint64) + np.uint64((band * DEALS + deal) << 40)
+            signatures, empty = mixed(sums + mixed(names)), np.bincount(at, minlength=cells) == 0
+            # An empty cell says nothing, but many sets have it. Those sets meet in another deal.
+            found.append(signatures if deal == DEALS - 1 else signatures[~empty])
             if not empty.any():
                 break
         return np.concatenate(found)
@@ -116,37 +113,50 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * common >= percent * (F.size("left") + F.size("right") - common)).select("a", "b")
 
 
+def hubs(links: DataFrame) -> DataFrame:
+    """(doc, component): for each linked document one that it is surely connected with, mostly the same for a whole group.
+
+    ``links`` (a, b) lead from documents to the centres that they were compared with.
+    """
+    first = links.groupBy(F.col("a").alias("doc")).agg(F.min(F.struct(F.xxhash64("b", F.lit(0)), F.col("b").alias("doc")))["doc"].alias("hub"))
+    onward = first.select(F.col("doc").alias("hub"), F.col("hub").alias("next"))
+    return first.join(onward, "hub", "left").select("doc", F.coalesce("next", "hub").alias("component"))
+
+
 def groups(shared: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
     """(node, component) of the documents linked to others; ``shared`` (signature, doc) holds who may be similar.
 
-    Documents already in one component need no comparison. While many pairs are left, each signature's
-    documents are compared with one of them only, another one each time, which joins large groups of
-    near copies. Once few pairs are left, or this finds nothing new, all of them are compared.
+    First each signature's documents are compared with one of them only. That connects large groups of
+    near copies, and what is connected needs no more comparison. While many other pairs are left, this
+    is done again with other centres. Once few are left, or it finds nothing new, all are compared.
     """
-    spark, links, before, round_ = shared.sparkSession, None, -1, 0
+    by_signature, links, before, round_ = Window.partitionBy("signature"), None, 0, 0
     rows = shared.withColumn("component", F.col("doc"))
     while True:
-        by_signature = Window.partitionBy("signature")
-        rows = rows.withColumn("open", F.min("component").over(by_signature) != F.max("component").over(by_signature)).where("open")
-        rows = materialize(rows.drop("open"), f"{folder}/open{round_}")
-        sizes = rows.groupBy("signature", "component").count().groupBy("signature").agg(F.sum("count").alias("n"), F.sum(F.col("count") ** 2).alias("same"))
-        n, pairs_left = sizes.agg(F.sum("n"), F.sum(F.col("n") ** 2 - F.col("same")) / 2).first()
-        known = links.count() if links else 0
-        last = not n or pairs_left <= CROWD * n or known == before
+        last = False
+        if round_:
+            split = F.min("component").over(by_signature) != F.max("component").over(by_signature)
+            rows = materialize(rows.withColumn("split", split).where("split").drop("split"), f"{folder}/open{round_}")
+            sizes = rows.groupBy("signature", "component").count().groupBy("signature").agg(F.sum("count").alias("n"), F.sum(F.col("count") ** 2).alias("same"))
+            n, pairs_left = sizes.agg(F.sum("n"), F.sum(F.col("n") ** 2 - F.col("same")) / 2).first()
+            known = links.count()
+            if not n:
+                return connected_components(links)
+            last, before = pairs_left <= CROWD * n or known == before, known
         if last:
             other = rows.select("signature", F.col("doc").alias("b"), F.col("component").alias("other"))
             pairs = rows.withColumnRenamed("doc", "a").join(other, "signature").where("a < b and component <> other")
         else:
-            centre = F.min(F.struct(F.xxhash64("doc", F.lit(round_)).alias("h"), "doc", "component")).over(by_signature)
-            pairs = rows.withColumn("centre", centre).where("component <> centre.component")
-            pairs = pairs.select(F.least("doc", "centre.doc").alias("a"), F.greatest("doc", "centre.doc").alias("b"))
+            centre = F.min(F.struct(F.xxhash64("doc", F.lit(round_)), "doc", "component")).over(by_signature)
+            pairs = rows.withColumn("centre", centre).where("component <> centre.component").select(F.col("doc").alias("a"), F.col("centre.doc").alias("b"))
         found = materialize(similar(pairs.select("a", "b").distinct(), sets, percent), f"{folder}/links{round_}")
-        links, before, round_ = found if links is None else links.union(found), known, round_ + 1
-        components = connected_components(links)
+        links = found if links is None else links.union(found)
         if last:
-            return components
-        named = rows.select("signature", "doc").join(components.withColumnRenamed("node", "doc"), "doc", "left")
-        rows = named.select("signature", "doc", F.coalesce("component", "doc").alias("component"))
+            return connected_components(links)
+        connected = connected_components(links).withColumnRenamed("node", "doc") if round_ else hubs(found)
+        # A centre without a hub of its own stands for itself.
+        rows = rows.select("signature", "doc").join(connected, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+        rows, round_ = rows.select("signature", "doc", "component"), round_ + 1
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:

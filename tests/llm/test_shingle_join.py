@@ -36,7 +36,7 @@ def _components(texts, length, percent):
     return {i: (len(s), r) for i, (s, r) in enumerate(zip(sets, root))}
 
 
-@pytest.mark.parametrize(("length", "percent", "crowd"), [(4, 85, 8), (4, 85, 0), (5, 80, 8)])
+@pytest.mark.parametrize(("length", "percent", "crowd"), [(4, 85, 2), (4, 85, 0), (5, 80, 2)])
 def test_groups_equal_brute_force(spark, monkeypatch, length, percent, crowd):
     monkeypatch.setattr(shingle_join, "CROWD", crowd)
     texts = _texts()
