@@ -22,10 +22,10 @@ from patternworks.llm.components import connected_components
 from patternworks.llm.minimizers import BASE, mixed, utf8
 from patternworks.plans.common import materialize, scratch
 
-#: Times that shingles are dealt anew for a set that left a cell empty.
+#: Times that shingles are dealt anew for a set that left too many cells empty.
 DEALS = 8
 #: Pairs still to compare, per row, from which on whole groups are first compared with one member.
-CROWD = 2
+CROWD = 8
 
 
 def shingles(text: bytes, length: int) -> np.ndarray:
@@ -59,16 +59,18 @@ class Signatures:
         most = 2 * self.tops[band] * (100 - self.percent) // (100 + self.percent)  # shingles that only one of two sets has
         if not most:
             return np.zeros(0, np.uint64)  # only equal sets are similar
-        cells, found = 2 * (most // 2 + 1), []
+        parts = most // 2 + 1
+        cells, found = 2 * (parts + parts // 20), []
         for deal in range(DEALS):
             codes = mixed(hashes + np.uint64(deal * BASE % 2**64))
             at, sums = (codes % np.uint64(cells)).astype(np.int64), np.zeros(cells, np.uint64)
             np.add.at(sums, at, codes)
             names = np.arange(1, cells + 1, dtype=np.uint64) + np.uint64((band * DEALS + deal) << 40)
             signatures, empty = mixed(sums + mixed(names)), np.bincount(at, minlength=cells) == 0
-            # An empty cell says nothing, but many sets have it. Those sets meet in another deal.
+            # An empty cell says nothing, but many sets have it. Similar sets agree in all cells but those that
+            # `most` can spoil. Only if all of those may be empty, the sets have to meet in another deal.
             found.append(signatures if deal == DEALS - 1 else signatures[~empty])
-            if not empty.any():
+            if empty.sum() < cells - most:
                 break
         return np.concatenate(found)
 
