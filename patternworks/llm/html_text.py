@@ -3,15 +3,17 @@
 The standard library's parser streams through a page and gives its text blocks, the page's lines.
 The ratio of text to tags is high in an article and low in menus. Smoothed with a Gaussian, the
 ratios fall into two clusters; the lines of the upper one show which element holds the article. All
-its blocks belong to the text, short ones too, except those in parts that are never content. Where no
-``article`` or ``main`` marks the text, it can go on in other elements, so only menus are left out there.
+its blocks belong to the text, short ones too, except those in parts that are never content. Text
+outside that element belongs to it as well, unless it is a menu or the page marks its text with ``main``.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,35 +28,73 @@ BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol option p pre section summary table tbody td tfoot th thead title tr ul".split()
 )
 #: Elements that can hold an article.
-HOLDERS = frozenset("article main section div body html td".split())
+HOLDERS = frozenset("article main section div td".split())
 #: Elements and roles that never hold content, and words in a class or id that say the same.
-ASIDE = frozenset("head nav footer aside form script style noscript template button select textarea iframe svg dialog".split())
+ASIDE = frozenset("head nav footer aside script style noscript template button select textarea iframe svg dialog".split())
 ROLES = frozenset("navigation complementary banner contentinfo search dialog alert".split())
-NAMES = frozenset(
-    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer masthead menu "
-    "modal nav navbar navigation newsletter notice popup promo promoted related replies share sharing sidebar social sponsor sponsored subscribe".split()
+COMMENTS = frozenset("comment comments disqus replies".split())
+NAMES = COMMENTS | frozenset(
+    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs consent cookie cookies footer masthead menu "
+    "modal nav navbar navigation newsletter notice popup promo promoted related share sharing sidebar social sponsor sponsored subscribe".split()
+)
+#: Words that can stand beside those in the name of a whole part, as in ``site-footer``, but not in ``related-work``.
+PLAIN = frozenset(
+    "area articles bar block body bottom box buttons column container content desktop div form global group icons inner item items left "
+    "links list main mobile outer page panel placeholder post posts primary right row secondary section signup site slot stories text thread "
+    "top unit widget widgets wrap wrapper".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that a reader fills in or presses. A form with fewer of them than lines of text can hold a page's article.
+FIELDS = frozenset("input select textarea button".split())
 #: Elements that an opening tag of the same kind ends.
 REPEATING = frozenset("p li dt dd option tr td th".split())
 #: Lines over which ratios are smoothed, and the share of the selected text that an article's element holds.
 SIGMA, SHARE = 1.0, 0.6
 
 
+def names_aside(names: str, among: frozenset[str] = NAMES) -> bool:
+    """Whether a class or id in ``names`` says that the whole element is no content."""
+    for name in names.split():
+        words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)}
+        if not words.isdisjoint(among) and words <= NAMES | PLAIN:
+            return True
+    return False
+
+
+class Element(NamedTuple):
+    tag: str
+    aside: bool
+    holder: int  # number of the innermost element that can hold an article, 0 outside any
+    form: int  # number of the form around it, 0 outside any
+    block: int  # place of the innermost block element among the open ones, -1 outside any
+
+
+class Block(NamedTuple):
+    text: str
+    tags: int
+    aside: bool
+    holder: int
+    form: int
+    links: bool  # all its words are links, which headings never are
+
+
 class Blocks(HTMLParser):
-    """Collects (text, tags, path of holders, whether it is aside) for each text block of a page.
+    """Collects the text blocks of a page and the tree of elements that can hold an article.
 
-    ``links`` says for each block whether all its words are links, which headings never are.
+    Each open element carries what its blocks need to know, so the time is linear in the page
+    however deeply elements are nested.
     """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []  # tag, number, aside
-        self.blocks: list[tuple[str, int, tuple[int, ...], bool]] = []
-        self.links: list[bool] = []
-        self.names: dict[int, str] = {}
+        self.open = [Element("", False, 0, 0, -1)]
+        self.inside: Counter[str] = Counter()  # open elements by tag
+        self.blocks: list[Block] = []
+        self.holders = [("", 0)]  # tag and outer holder of each
+        self.forms = [0]  # fields of each
+        self.articles: set[int] = set()  # forms around an article
         self.parts: list[str] = []
-        self.tags = self.count = 0
+        self.tags = 0
         self.plain = False
 
     def updatepos(self, i: int, j: int) -> int:
@@ -63,66 +103,99 @@ class Blocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            path = tuple(n for tag, n, _ in self.open if tag in HOLDERS)
-            self.blocks.append((text, self.tags, path, bool(self.open) and self.open[-1][2]))
-            self.links.append(not self.plain)
+            around = self.open[-1]
+            self.blocks.append(Block(text, self.tags, around.aside, around.holder, around.form, not self.plain))
             self.tags = 0
         self.parts.clear()
         self.plain = False
 
+    def starts_aside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        if tag in ASIDE or tag == "header" and not (self.inside["article"] or self.inside["main"]):
+            return True
+        if not attrs or tag in ("html", "body", "main"):
+            return False
+        own = dict(attrs)
+        names = f"{own.get('class') or ''} {own.get('id') or ''}"
+        if tag == "article":
+            return names_aside(names, COMMENTS)
+        return names_aside(names) or own.get("role") in ROLES or "hidden" in own
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag in BLOCKS or tag in ASIDE:
             self.end_block()
-            if tag in REPEATING:
-                self.close_tag(tag, within=True)
+            # An element of the same kind ends here, unless it belongs to an outer list, table or section.
+            before = self.open[-1].block
+            if tag in REPEATING and before > 0 and self.open[before].tag == tag:
+                self.close_from(before)
         elif tag == "br":
             self.parts.append(" ")
-        if tag not in VOID:
-            self.count += 1
-            self.names[self.count] = tag
-            inside = {x for x, _, _ in self.open}
-            aside = bool(self.open) and self.open[-1][2] or tag in ASIDE or tag == "header" and not inside & {"article", "main"}
-            if attrs and not aside and tag not in ("html", "body", "main", "article"):
-                own = dict(attrs)
-                named = re.split(r"[^a-z]+", f"{own.get('class') or ''} {own.get('id') or ''}".lower())
-                aside = not NAMES.isdisjoint(named) or own.get("role") in ROLES or "hidden" in own
-                if aside:
-                    self.end_block()
-            self.open.append((tag, self.count, aside))
-
-    def close_tag(self, tag: str, within: bool = False) -> None:
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                return
-            if within and self.open[i][0] in BLOCKS:  # belongs to an outer list, table or section
-                return
+        around = self.open[-1]
+        if tag in FIELDS and ("type", "hidden") not in attrs:
+            self.forms[around.form] += 1
+        if tag in VOID:
+            return
+        aside = around.aside or self.starts_aside(tag, attrs)
+        if aside and not around.aside:
+            self.end_block()
+        holder, form = around.holder, around.form
+        if tag in HOLDERS:
+            self.holders.append((tag, holder))
+            holder = len(self.holders) - 1
+        if tag == "form" and not form:
+            self.forms.append(0)
+            form = len(self.forms) - 1
+        if tag in ("article", "main") and not aside:
+            self.articles.add(form)
+        self.inside[tag] += 1
+        self.open.append(Element(tag, aside, holder, form, len(self.open) if tag in BLOCKS else around.block))
+
+    def close_from(self, place: int) -> None:
+        self.inside.subtract(x.tag for x in self.open[place:])
+        del self.open[place:]
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
-        if tag in BLOCKS or self.open and self.open[-1][2]:
+        if tag in BLOCKS or self.open[-1].aside:
             self.end_block()
-        self.close_tag(tag)
+        if self.inside[tag]:
+            place = len(self.open) - 1
+            while self.open[place].tag != tag:
+                place -= 1
+            self.close_from(place)
 
     def handle_data(self, data: str) -> None:
         self.parts.append(data)
         if not self.plain and any(map(str.isalnum, data)):
-            inside = {x for x, _, _ in self.open}
-            self.plain = "a" not in inside or not inside.isdisjoint(HEADINGS)
+            self.plain = not self.inside["a"] or any(self.inside[x] for x in HEADINGS)
+
+
+def without_forms(page: Blocks) -> list[Block]:
+    """The page's blocks, those in forms aside.
+
+    Some pages wrap everything in one form. It counts as the page, not as a form, if it has an
+    article or most of the page's text, with more lines than fields.
+    """
+    lines, sizes = Counter(), Counter()
+    for x in page.blocks:
+        if not x.aside:
+            lines[x.form] += 1
+            sizes[x.form] += len(x.text)
+    whole = {f for f in sizes if f in page.articles or lines[f] > page.forms[f] and sizes[f] > sizes.total() / 2} | {0}
+    return [x if x.form in whole else x._replace(aside=True) for x in page.blocks]
 
 
 def main_text(html: str) -> str:
     """The article's blocks, one per line; empty if the page has none."""
-    parser = Blocks()
-    parser.feed(html)
-    parser.close()
-    parser.end_block()
-    blocks = parser.blocks
-    if all(aside for _, _, _, aside in blocks):
+    page = Blocks()
+    page.feed(html)
+    page.close()
+    page.end_block()
+    blocks = without_forms(page)
+    if all(x.aside for x in blocks):
         return ""
-    sizes = np.array([0 if aside else len(text) for text, _, _, aside in blocks], float)
-    ratios = sizes / np.maximum([tags for _, tags, _, _ in blocks], 1)
+    sizes = np.array([0 if x.aside else len(x.text) for x in blocks], float)
+    ratios = sizes / np.maximum([x.tags for x in blocks], 1)
     reach = np.arange(-3, 4)
     kernel = np.exp(-(reach**2) / (2 * SIGMA**2))
     smooth = np.convolve(ratios, kernel / kernel.sum())[3:-3]
@@ -134,24 +207,31 @@ def main_text(html: str) -> str:
     chosen = (smooth >= threshold) & (sizes > 0)
     if not chosen.any():
         chosen = sizes > 0
-    held: dict[int, float] = {}
-    for i in np.flatnonzero(chosen).tolist():
-        for number in blocks[i][2]:
-            held[number] = held.get(number, 0) + sizes[i]
-    # The innermost element with most of the selected text, or the whole article around it.
-    holder = max((n for n, size in held.items() if size >= SHARE * sizes[chosen].sum()), default=None)
-    marked = False
-    if holder is not None:
-        path = next(path for _, _, path, _ in blocks if holder in path)
-        holder = next((n for n in path[:path.index(holder)] if parser.names[n] in ("article", "main")), holder)
-        marked = parser.names[holder] in ("article", "main")
-    # Outside an unmarked element, short lines of nothing but links are menus; all others go on with the text.
-    more = [not marked and (not links or ratio >= threshold) for links, ratio in zip(parser.links, ratios)]
-    return "\n".join(text for (text, _, path, aside), other in zip(blocks, more) if not aside and (holder is None or holder in path or other))
+    # Outer elements have smaller numbers than those in them, so one pass adds up what each holds.
+    held = np.bincount([x.holder for x in blocks], sizes * chosen, len(page.holders))
+    for number in range(len(held) - 1, 0, -1):
+        held[page.holders[number][1]] += held[number]
+    holder = int(np.flatnonzero(held >= SHARE * held[0])[-1])  # the innermost with most of the selected text
+    within, in_main = [False], [False]
+    for number, (tag, outer) in enumerate(page.holders[1:], 1):
+        within.append(within[outer] or number == holder or tag in ("article", "main"))
+        in_main.append(in_main[outer] or tag == "main")
+    if in_main[holder]:
+        return "\n".join(x.text for x in blocks if not x.aside and in_main[x.holder])
+    # Elsewhere, lines of nothing but short links are menus, except one that stands alone between other lines.
+    lines = [(x, ratio) for x, ratio in zip(blocks, ratios.tolist()) if not x.aside]
+    links = [True, *(x.links for x, _ in lines), True]
+    return "\n".join(
+        x.text for i, (x, ratio) in enumerate(lines, 1)
+        if within[x.holder] or not x.links or ratio >= threshold or not (links[i - 1] or links[i + 1])
+    )
 
 
 def extract(pages: DataFrame, html_col: str = "html") -> DataFrame:
-    """Each row, whole in the column ``document``, with its main ``text``. A null or empty page has an empty text."""
+    """Each row, whole in the column ``document``, with its main ``text``.
+
+    A null or empty page has an empty text. Repeated rows each get their text, and an empty table gives an empty one.
+    """
     rows = pages.select(F.struct("*").alias("document"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import pytest
 
@@ -92,7 +93,25 @@ def test_long_conversations_go_on_with_instructions_and_context(spark):
         ("<div class='sidebar'>Links</div><div><p>Plain page text that goes on for a while.</p><script>var t='</p>'</script><p>End</p></div>", "Plain page text that goes on for a while.\nEnd"),
         (f"<div><div><p>{'long ' * 140}</p></div><div><p>{'rest ' * 60}</p></div><div>End.</div></div>", f"{('long ' * 140).strip()}\n{('rest ' * 60).strip()}\nEnd."),
         (f"<div><a>Home</a> | <a>News</a></div><section><h2><a>Title</a></h2></section><section>{'long ' * 140}</section><section>By <a>Ann</a></section>", f"Title\n{('long ' * 140).strip()}\nBy Ann"),
+        ("<h1>Title</h1><article><p>First part of it.</p></article><article><p>Second part.</p></article><section><p>And a last word.</p></section>", "Title\nFirst part of it.\nSecond part.\nAnd a last word."),
+        ("<article><p>Our method is new.</p><section id=related-work><p>Others did less.</p></section><p class=share-price>It costs 5.</p><div class='siteFooter x'>Imprint</div></article>", "Our method is new.\nOthers did less.\nIt costs 5."),
+        ("<body><form id=page><input type=hidden><div><p>The whole page is in a form.</p><p>It goes on.</p></div></form></body>", "The whole page is in a form.\nIt goes on."),
+        ("<p>Text of the page.</p><form><p>Your mail address</p><input><button>Send</button></form>", "Text of the page."),
+        ("<form>Name <input> Password <input type=password></form>", ""),
+        ("<div>Sale!</div><main><p>Only this counts.</p><p><a>Source</a></p></main>", "Only this counts.\nSource"),
+        ("<article><p>Text.</p></article><article class=comment><p>I disagree.</p></article>", "Text."),
     ],
 )
 def test_main_text(html, text):
     assert html_text.main_text(html) == text
+
+
+def test_deep_nesting_takes_linear_time():
+    def seconds(depth):
+        html = "<div><b>" * depth + "<p>text</i>" * depth + "</b></div>" * depth
+        start = time.process_time()
+        assert html_text.main_text(html).count("text") == depth
+        return time.process_time() - start
+
+    seconds(100)
+    assert seconds(40_000) < 20 * seconds(5_000)
