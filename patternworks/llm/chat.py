@@ -13,65 +13,60 @@ from patternworks.operators.patterns import numbered_rows
 BEGIN, END = "<|im_start|>", "<|im_end|>"
 #: Speakers whose turns instruct everyone. They take no part in the dialogue themselves.
 INSTRUCTING = ("system",)
-#: Turns that are rendered together. A longer conversation comes in several parts, and each later one
-#: begins with this many turns of the part before it.
-PART, CONTEXT = 256, 16
+#: Turns in one row of the result. The rendering of a longer conversation goes on in further rows.
+PART = 256
 #: Up to this many ids of long conversations are sent to all tasks, so that the texts need not be dealt by id.
 SENT = 500_000
 
 
-def render(turns: list[tuple[str | None, str | None]], speaker: str, known: int = 0) -> tuple[str, list[tuple[int, int]]]:
+def plain(text: str) -> str:
+    """``text`` with its marks broken up, so that it can't end a turn or begin another."""
+    return text.replace("<|im_", "< |im_")
+
+
+def render(turns: list[tuple[str | None, str | None]], speaker: str) -> tuple[str, list[tuple[int, int]]]:
     """The dialogue of (speaker, text) turns with one speaker as the assistant, and the spans to train on.
 
-    The other participants are users with their names. A span holds one of the speaker's own texts
-    and the mark that ends it, in characters. The first ``known`` turns are context and have no span.
-    Marks inside a text are broken up.
+    The other participants are users with their names, on one line each. A span holds one of the
+    speaker's own texts and the mark that ends it, in characters. Marks inside texts and names are broken up.
     """
     out, spans, at = [], [], 0
-    for i, (name, text) in enumerate(turns):
+    for name, text in turns:
         own = name == speaker
-        role = "assistant" if own else name if name in INSTRUCTING else f"user name={name or 'unknown'}"
-        text = (text or "").replace("<|im_", "< |im_")
-        head, body = f"{BEGIN}{role}\n", f"{text}{END}"
-        if own and i >= known:
+        role = "assistant" if own else name if name in INSTRUCTING else f"user name={plain(' '.join((name or '').split())) or 'unknown'}"
+        head, body = f"{BEGIN}{role}\n", f"{plain(text or '')}{END}"
+        if own:
             spans.append((at + len(head), at + len(head) + len(body)))
         out.append(f"{head}{body}\n")
         at += len(out[-1])
     return "".join(out), spans
 
 
-def dealt(rows: DataFrame) -> DataFrame:
-    """Deals the turns of ``rows`` (conv_id, turn, speaker, text) to parts: conv_id, part, said.
-
-    ``said`` begins with the turn's place in its conversation. A part also gets the last turns of the
-    one before it and every instruction given so far, the same words once.
-    """
-    said = lambda n: F.struct(n.cast("long").alias("n"), "turn", "speaker", "text").alias("said")
+def dealt(rows: DataFrame, part_turns: int) -> DataFrame:
+    """Deals the turns of ``rows`` (conv_id, turn, speaker, text) to parts of at most ``part_turns``: conv_id, part, said."""
+    said = F.struct("turn", "speaker", "text").alias("said")
     same = F.col("conv_id").eqNullSafe(F.col("long_id"))
-    long = rows.groupBy("conv_id").count().where(F.col("count") > PART).select(F.col("conv_id").alias("long_id"))
+    long = rows.groupBy("conv_id").count().where(F.col("count") > part_turns).select(F.col("conv_id").alias("long_id"))
     if long.limit(SENT + 1).count() <= SENT:
         long = F.broadcast(long)
-    short = rows.join(long, same, "left_anti").select("conv_id", F.lit(0).cast("long").alias("part"), said(F.lit(0)))
-
+    short = rows.join(long, same, "left_anti").select("conv_id", F.lit(0).cast("long").alias("part"), said)
     placed = numbered_rows(rows.join(long, same, "left_semi").distinct(), "conv_id", ["turn", "speaker", "text"])
-    own, last = F.floor(F.col("_n") / PART), F.floor(F.col("last") / PART)
-    ends = placed.groupBy(F.col("conv_id").alias("long_id")).agg(F.max("_n").alias("last"))
-    lent = F.when(F.col("_n") % PART >= PART - CONTEXT, own + 1)
-    turns = placed.join(ends, same).select("conv_id", F.explode(F.array_compact(F.array(own, F.when(lent <= last, lent)))).alias("part"), said(F.col("_n")))
-    told = placed.where(F.col("speaker").isin(*INSTRUCTING)).groupBy("conv_id", "speaker", "text").agg(F.min(F.struct("_n", "turn")).alias("x"))
-    told = told.select("conv_id", "speaker", "text", "x.*").join(ends, same).where(own < last)
-    return short.union(turns).union(told.select("conv_id", F.explode(F.sequence(own + 1, last)).alias("part"), said(F.col("_n"))))
+    return short.union(placed.select("conv_id", F.floor(F.col("_n") / part_turns).alias("part"), said))
 
 
-def rotate(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "turn", speaker_col: str = "role", text_col: str = "text") -> DataFrame:
+def rotate(
+    turns: DataFrame, id_col: str = "conv_id", turn_col: str = "turn", speaker_col: str = "role", text_col: str = "text", part_turns: int = PART
+) -> DataFrame:
     """One row per conversation, participant and part: conv_id, speaker, part, n_turns, text, trained.
 
-    ``trained`` are the spans of ``text`` that the loss counts, which are the speaker's own turns. Each
-    part holds ``PART`` turns, so that no conversation has to fit into one row; a part in which the
-    speaker is silent is rendered with no span. Later parts begin with the instructions given so far and
-    ``CONTEXT`` earlier turns, which ``n_turns`` and the spans leave out. Turns are ordered by number, then speaker, then
-    text; those without a number come first. Repeated rows are said once. A null speaker is an unknown
-    user and gets no rendering, nor does a conversation without participants.
+    ``trained`` are the spans of ``text`` that the loss counts, which are the speaker's own turns. No
+    conversation has to fit into one row: after each ``part_turns`` turns the rendering goes on in the
+    next part. The parts' texts, joined in order, are the whole rendering, so every turn has all turns
+    before it as context, however long the conversation. A part in which the speaker is silent has no span.
+
+    Turns are ordered by number, then speaker, then text; those without a number come first. Repeated
+    rows are said once, and a null text is an empty one. A null speaker is an unknown user and gets no
+    rendering, nor does a conversation without participants. An empty table gives an empty result.
     """
     rows = turns.select(
         F.col(id_col).alias("conv_id"),
@@ -80,7 +75,7 @@ def rotate(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "turn", sp
         F.col(text_col).cast("string").alias("text"),
     )
     speakers = rows.select("conv_id", "speaker").where(F.col("speaker").isNotNull() & ~F.col("speaker").isin(*INSTRUCTING)).distinct()
-    parts = dealt(rows).groupBy("conv_id", "part").agg(F.sort_array(F.collect_set("said")).alias("turns"))
+    parts = dealt(rows, part_turns).groupBy("conv_id", "part").agg(F.sort_array(F.collect_set("said")).alias("turns"))
     # Conversations without an id are one conversation.
     views = parts.alias("p").join(speakers.alias("s"), F.col("p.conv_id").eqNullSafe(F.col("s.conv_id"))).select("p.conv_id", "speaker", "part", "turns")
 
@@ -88,10 +83,9 @@ def rotate(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "turn", sp
         for batch in batches:
             turns = batch.column("turns").to_pylist()
             said = [[(x["speaker"], x["text"]) for x in row] for row in turns]
-            known = [sum(x["n"] < part * PART for x in row) for part, row in zip(batch.column("part").to_pylist(), turns)]
-            texts, spans = zip(*map(render, said, batch.column("speaker").to_pylist(), known)) if said else ((), ())
+            texts, spans = zip(*map(render, said, batch.column("speaker").to_pylist())) if said else ((), ())
             trained = pa.array([[{"start": a, "end": b} for a, b in x] for x in spans], pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
-            columns = [*batch.columns[:3], pa.array([len(x) - n for x, n in zip(said, known)], pa.int32()), pa.array(texts, pa.string()), trained]
+            columns = [*batch.columns[:3], pa.array([len(x) for x in said], pa.int32()), pa.array(texts, pa.string()), trained]
             yield pa.RecordBatch.from_arrays(columns, ["conv_id", "speaker", "part", "n_turns", "text", "trained"])
 
     kind = views.schema["conv_id"].dataType.simpleString()
