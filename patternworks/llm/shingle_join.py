@@ -128,9 +128,10 @@ def hubs(links: DataFrame) -> DataFrame:
 def groups(shared: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
     """(node, component) of the documents linked to others; ``shared`` (signature, doc) holds who may be similar.
 
-    First each signature's documents are compared with one of them only. That connects large groups of
-    near copies, and what is connected needs no more comparison. While many other pairs are left, this
-    is done again with other centres. Once few are left, or it finds nothing new, all are compared.
+    First each document is compared with one other only: of those that its signatures' documents agree
+    on as their centre, the first in a random order. That connects large groups of near copies with no
+    more comparisons than documents, and what is connected needs no more of them. While many other pairs
+    are left, this is done again with other centres. Once few are left, or it finds nothing new, all are compared.
     """
     by_signature, links, before, round_ = Window.partitionBy("signature"), None, 0, 0
     rows = shared.withColumn("component", F.col("doc"))
@@ -150,7 +151,8 @@ def groups(shared: DataFrame, sets: DataFrame, percent: int, folder: str) -> Dat
             pairs = rows.withColumnRenamed("doc", "a").join(other, "signature").where("a < b and component <> other")
         else:
             centre = F.min(F.struct(F.xxhash64("doc", F.lit(round_)), "doc", "component")).over(by_signature)
-            pairs = rows.withColumn("centre", centre).where("component <> centre.component").select(F.col("doc").alias("a"), F.col("centre.doc").alias("b"))
+            pairs = rows.withColumn("centre", centre).where("component <> centre.component")
+            pairs = pairs.groupBy(F.col("doc").alias("a")).agg(F.min("centre")["doc"].alias("b"))
         found = materialize(similar(pairs.select("a", "b").distinct(), sets, percent), f"{folder}/links{round_}")
         links = found if links is None else links.union(found)
         if last:
