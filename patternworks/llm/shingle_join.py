@@ -26,6 +26,8 @@ from patternworks.plans.common import materialize, scratch
 DEALS = 8
 #: Pairs still to compare, per row, from which on whole groups are first compared with one member.
 CROWD = 8
+#: 64-bit words of a set's outline, which tells most dissimilar sets apart before they are read.
+WORDS = 8
 
 
 def shingles(text: bytes, length: int) -> np.ndarray:
@@ -108,6 +110,38 @@ def listed(docs: DataFrame, length: int, name: str, values) -> DataFrame:
     return docs.mapInArrow(scan, f"doc long, {name} array<long>")
 
 
+def outlines(sets: DataFrame) -> DataFrame:
+    """(doc, n, w0, w1, ...): each set's size, and for each of many cells whether it holds an odd number of shingles.
+
+    Every cell in which two outlines differ stands for a shingle, at least, that only one of the sets has.
+    """
+    names, cells = [f"w{i}" for i in range(WORDS)], 64 * WORDS
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = np.diff(batch.column(1).offsets.to_numpy())
+            at = batch.column(1).flatten().to_numpy().view(np.uint64) % np.uint64(cells)
+            odd = np.bincount(np.repeat(np.arange(len(n)), n) * cells + at.astype(np.int64), minlength=len(n) * cells) & 1
+            words = np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(-1, WORDS)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), *map(pa.array, words.T.copy())], ["doc", "n", *names])
+
+    return sets.mapInArrow(scan, "doc long, n long, " + ", ".join(f"{x} long" for x in names))
+
+
+def candidates(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of ``rows`` with a common signature and different components whose sizes and outlines allow similar sets.
+
+    The join itself weighs the outlines, so that the other pairs of a large group never become rows.
+    """
+    full = rows.join(outlines(sets), "doc")
+    x, y = full.alias("x"), full.alias("y")
+    apart = sum(F.bit_count(F.col(f"x.w{i}").bitwiseXOR(F.col(f"y.w{i}"))) for i in range(WORDS)).cast("long")
+    sizes = F.col("x.n") + F.col("y.n")
+    allowed = (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")) & ((100 + percent) * apart <= (100 - percent) * sizes)
+    new = (F.col("x.doc") < F.col("y.doc")) & (F.col("x.component") != F.col("y.component"))
+    return x.join(y, (F.col("x.signature") == F.col("y.signature")) & new & allowed).select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"))
+
+
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose whole sets are similar."""
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
@@ -131,9 +165,10 @@ def groups(shared: DataFrame, sets: DataFrame, percent: int, folder: str) -> Dat
     First each document is compared with one other only: of those that its signatures' documents agree
     on as their centre, the first in a random order. That connects large groups of near copies with no
     more comparisons than documents, and what is connected needs no more of them. While many other pairs
-    are left, this is done again with other centres. Once few are left, or it finds nothing new, all are compared.
+    are left, this is done again with other centres. Once few are left, or a round settles less than half
+    of them, all are compared: by their outlines first, and by their sets where those allow it.
     """
-    by_signature, links, before, round_ = Window.partitionBy("signature"), None, 0, 0
+    by_signature, links, before, round_ = Window.partitionBy("signature"), None, None, 0
     rows = shared.withColumn("component", F.col("doc"))
     while True:
         last = False
@@ -142,13 +177,11 @@ def groups(shared: DataFrame, sets: DataFrame, percent: int, folder: str) -> Dat
             rows = materialize(rows.withColumn("split", split).where("split").drop("split"), f"{folder}/open{round_}")
             sizes = rows.groupBy("signature", "component").count().groupBy("signature").agg(F.sum("count").alias("n"), F.sum(F.col("count") ** 2).alias("same"))
             n, pairs_left = sizes.agg(F.sum("n"), F.sum(F.col("n") ** 2 - F.col("same")) / 2).first()
-            known = links.count()
             if not n:
                 return connected_components(links)
-            last, before = pairs_left <= CROWD * n or known == before, known
+            last, before = pairs_left <= CROWD * n or before is not None and 2 * pairs_left > before, pairs_left
         if last:
-            other = rows.select("signature", F.col("doc").alias("b"), F.col("component").alias("other"))
-            pairs = rows.withColumnRenamed("doc", "a").join(other, "signature").where("a < b and component <> other")
+            pairs = candidates(rows, sets, percent)
         else:
             centre = F.min(F.struct(F.xxhash64("doc", F.lit(round_)), "doc", "component")).over(by_signature)
             pairs = rows.withColumn("centre", centre).where("component <> centre.component")

@@ -66,3 +66,15 @@ def test_empty_table_and_rows_without_an_id(spark):
     rows = [(None, "a b c"), (None, "d"), (4, "a b c"), (4, "a b c"), (None, None)]
     found = shingle_join.similar_documents(spark.createDataFrame(rows, schema)).collect()
     assert sorted(map(tuple, found), key=str) == sorted([(None, 1, 4), (None, 1, None), (4, 1, 4), (4, 1, 4), (None, 0, None)], key=str)
+
+
+def test_outlines_never_part_similar_sets(spark):
+    """Random sets around the limit: a pair left out has less than 80 percent of its union in common."""
+    rng = random.Random(4)
+    sets = [(i, [rng.choice(range(-9, 9)) * 2**55 + x for x in rng.sample(range(60), rng.randint(45, 58))]) for i in range(60)]
+    sets += [(60 + i, [x for x in values if rng.random() < 0.9]) for i, values in sets]
+    df = spark.createDataFrame(sets, "doc long, hashes array<long>")
+    found = shingle_join.candidates(df.selectExpr("1 as signature", "doc", "doc as component"), df, 80)
+    similar = {(a, b) for a, x in sets for b, y in sets if a < b and 100 * len({*x} & {*y}) >= 80 * len({*x} | {*y})}
+    kept = set(map(tuple, found.collect()))
+    assert similar and similar <= kept and len(kept) < 120 * 119 / 4
