@@ -129,7 +129,9 @@ def outlines(sets: DataFrame) -> DataFrame:
 
 
 def candidates(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of ``rows`` with a common signature and different components whose sizes and outlines allow similar sets.
+    """The pairs (a, b, apart) of ``rows`` with a common signature and different components whose sizes and outlines allow similar sets.
+
+    ``apart`` counts the cells in which their outlines differ.
 
     The join itself weighs the outlines, so that the other pairs of a large group never become rows.
     """
@@ -139,7 +141,7 @@ def candidates(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     sizes = F.col("x.n") + F.col("y.n")
     allowed = (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")) & ((100 + percent) * apart <= (100 - percent) * sizes)
     new = (F.col("x.doc") < F.col("y.doc")) & (F.col("x.component") != F.col("y.component"))
-    return x.join(y, (F.col("x.signature") == F.col("y.signature")) & new & allowed).select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"))
+    return x.join(y, (F.col("x.signature") == F.col("y.signature")) & new & allowed).select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"), apart.alias("apart"))
 
 
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -181,7 +183,14 @@ def groups(shared: DataFrame, sets: DataFrame, percent: int, folder: str) -> Dat
                 return connected_components(links)
             last, before = pairs_left <= CROWD * n or before is not None and 2 * pairs_left > before, pairs_left
         if last:
-            pairs = candidates(rows, sets, percent)
+            pairs = materialize(candidates(rows, sets, percent).groupBy("a", "b").agg(F.min("apart").alias("apart")), f"{folder}/pairs")
+            total, docs = pairs.agg(F.count("*"), F.count_distinct("a")).first()
+            if total > CROWD * docs:
+                # The closest pair of each document connects most of what is similar.
+                closest = pairs.groupBy("a").agg(F.min(F.struct("apart", "b"))["b"].alias("b"))
+                links = links.union(materialize(similar(closest, sets, percent), f"{folder}/closest"))
+                known = connected_components(links)
+                pairs = pairs.join(known.toDF("a", "x"), "a", "left").join(known.toDF("b", "y"), "b", "left").where("x is null or y is null or x <> y")
         else:
             centre = F.min(F.struct(F.xxhash64("doc", F.lit(round_)), "doc", "component")).over(by_signature)
             pairs = rows.withColumn("centre", centre).where("component <> centre.component")

@@ -76,5 +76,5 @@ def test_outlines_never_part_similar_sets(spark):
     df = spark.createDataFrame(sets, "doc long, hashes array<long>")
     found = shingle_join.candidates(df.selectExpr("1 as signature", "doc", "doc as component"), df, 80)
     similar = {(a, b) for a, x in sets for b, y in sets if a < b and 100 * len({*x} & {*y}) >= 80 * len({*x} | {*y})}
-    kept = set(map(tuple, found.collect()))
+    kept = set(map(tuple, found.select("a", "b").collect()))
     assert similar and similar <= kept and len(kept) < 120 * 119 / 4
