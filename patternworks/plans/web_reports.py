@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from patternworks.functions.columns import REFERRER_RULES, classify_referrer
 from patternworks.operators import enrich, patterns
 from patternworks.operators.quality import conform_schema
-from patternworks.plans.common import load, scratch, unique_devices
+from patternworks.plans.common import load, materialize, scratch, unique_devices
 from patternworks.sources.sinks import (
     create_table_as,
     insert_partitions,
@@ -338,7 +338,8 @@ def events_sort_layout_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
         "local_sort": f"{work}/local_sort",
         "global_sort": f"{work}/global_sort",
     }
-    enriched.write.mode("overwrite").parquet(paths["unsorted"])
-    write_sorted(enriched, paths["local_sort"], ["event_date", "host"], partitions=4, cluster_by=["event_date"])
-    write_sorted(enriched, paths["global_sort"], ["event_date", "host"], global_sort=True)
+    stored = materialize(enriched, paths["unsorted"])
+    order, ties = ["event_date", "host"], ["event_time", "user_id"]
+    write_sorted(stored, paths["local_sort"], order, partitions=4, cluster_by=["event_date"], split_by=ties)
+    write_sorted(stored, paths["global_sort"], order, global_sort=True, split_by=ties)
     return table_file_stats(spark, paths)

@@ -63,6 +63,25 @@ def test_sorted_layouts_read_back_the_same_rows(spark):
     assert all(r.files >= 1 and r.bytes > 0 for r in stats.values())
 
 
+def test_large_partitions_are_sorted_by_several_tasks(spark):
+    """Most rows share one host, and all of them one of two dates."""
+    base = work_dir(spark, "test_large_partitions")
+    df = spark.range(4000).selectExpr("id", "date_add(date'2025-01-01', int(id % 2)) as day", "if(id % 10 < 2, 'b', 'a') as host")
+    write_sorted(df, f"{base}/local", ["day", "host"], partitions=4, cluster_by=["day"], split_by=["id"], rows_per_task=500)
+    write_sorted(df, f"{base}/global", ["day", "host"], global_sort=True, split_by=["id"], rows_per_task=500)
+    for layout in ("local", "global"):
+        stored = spark.read.parquet(f"{base}/{layout}")
+        assertDataFrameEqual(stored, df)
+        files = {}
+        for r in stored.select("_metadata.file_path", "day", "host").collect():
+            files.setdefault(r.file_path, []).append((r.day, r.host))
+        assert max(map(len, files.values())) < 1000
+        assert all(rows == sorted(rows) for rows in files.values())
+        spans = sorted((rows[0], rows[-1]) for rows in files.values())
+        assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
+        assert layout == "global" or all(first[0] == last[0] for first, last in spans)
+
+
 def test_csv_with_declared_schema_and_inference_report(spark):
     path = work_dir(spark, "test_csv") + "/csv"
     # a made-up export with an empty text field and an empty number field
