@@ -24,10 +24,10 @@ from patternworks.plans.common import materialize, scratch
 
 #: Times that shingles are dealt anew for a set that left too many cells empty.
 DEALS = 8
-#: Pairs still to compare, per row, from which on whole groups are first compared with one member.
-CROWD = 8
 #: 64-bit words of a set's outline, which tells most dissimilar sets apart before they are read.
 WORDS = 8
+#: Pairs still to compare, per row, from which on whole groups are first compared with one member.
+CROWD = 8
 
 
 def shingles(text: bytes, length: int) -> np.ndarray:
@@ -128,20 +128,40 @@ def outlines(sets: DataFrame) -> DataFrame:
     return sets.mapInArrow(scan, "doc long, n long, " + ", ".join(f"{x} long" for x in names))
 
 
+def rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """Each set's rarest shingles: rows of (doc, component, n, shingle, place, before) from (doc, component, hashes).
+
+    ``place`` counts the set's shingles that are rarer, and ``before`` is the next rarer one that other
+    sets have too. Sets that are similar differ in too few shingles to have all of these for themselves.
+    """
+    # Ids may repeat, so each row has a number of its own.
+    rows = sets.withColumn("row", F.monotonically_increasing_id())
+    rows = rows.select("row", "doc", "component", F.size("hashes").cast("long").alias("n"), F.explode("hashes").alias("shingle"))
+    shared = rows.withColumn("sets", F.count("*").over(Window.partitionBy("shingle"))).where("sets > 1")
+    one = Window.partitionBy("row")
+    order = one.orderBy("sets", "shingle")
+    place = F.col("n") - F.count("*").over(one) + F.row_number().over(order) - 1
+    placed = shared.withColumns({"place": place, "before": F.lag("shingle").over(order)})
+    return placed.where(percent * F.col("place") <= (100 - percent) * F.col("n")).drop("row", "sets")
+
+
 def candidates(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b, apart) of ``rows`` with a common signature and different components whose sizes and outlines allow similar sets.
+    """The pairs (a, b, apart) of ``rows`` (doc, component) in different components whose sizes, rarest shingles and outlines allow similar sets.
 
     ``apart`` counts the cells in which their outlines differ.
 
-    The join itself weighs the outlines, so that the other pairs of a large group never become rows.
+    At the rarest shingle that two sets have in common, all rarer ones belong to one of them only. The join
+    itself weighs these and the outlines, so that the other pairs of a large group never become rows. Nor do
+    most repeats of a pair, as no row is made where the two also agree in the shingle before.
     """
-    full = rows.join(outlines(sets), "doc")
+    full = rarest(rows.select("doc", "component").distinct().join(sets, "doc"), percent).join(outlines(sets).drop("n"), "doc")
     x, y = full.alias("x"), full.alias("y")
     apart = sum(F.bit_count(F.col(f"x.w{i}").bitwiseXOR(F.col(f"y.w{i}"))) for i in range(WORDS)).cast("long")
     sizes = F.col("x.n") + F.col("y.n")
-    allowed = (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")) & ((100 + percent) * apart <= (100 - percent) * sizes)
+    allowed = (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")) & ((100 + percent) * F.greatest(F.col("x.place") + F.col("y.place"), apart) <= (100 - percent) * sizes)
     new = (F.col("x.doc") < F.col("y.doc")) & (F.col("x.component") != F.col("y.component"))
-    return x.join(y, (F.col("x.signature") == F.col("y.signature")) & new & allowed).select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"), apart.alias("apart"))
+    first = F.coalesce(F.col("x.before") != F.col("y.before"), F.lit(True))
+    return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & new & allowed & first).select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"), apart.alias("apart"))
 
 
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -168,7 +188,7 @@ def groups(shared: DataFrame, sets: DataFrame, percent: int, folder: str) -> Dat
     on as their centre, the first in a random order. That connects large groups of near copies with no
     more comparisons than documents, and what is connected needs no more of them. While many other pairs
     are left, this is done again with other centres. Once few are left, or a round settles less than half
-    of them, all are compared: by their outlines first, and by their sets where those allow it.
+    of them, all are compared: by their rarest shingles and outlines first, and by their sets where those allow it.
     """
     by_signature, links, before, round_ = Window.partitionBy("signature"), None, None, 0
     rows = shared.withColumn("component", F.col("doc"))
@@ -194,7 +214,7 @@ def groups(shared: DataFrame, sets: DataFrame, percent: int, folder: str) -> Dat
         else:
             centre = F.min(F.struct(F.xxhash64("doc", F.lit(round_)), "doc", "component")).over(by_signature)
             pairs = rows.withColumn("centre", centre).where("component <> centre.component")
-            pairs = pairs.groupBy(F.col("doc").alias("a")).agg(F.min("centre")["doc"].alias("b"))
+            pairs = pairs.groupBy(F.col("doc").alias("a"), "centre").count().groupBy("a").agg(F.min(F.struct(-F.col("count"), "centre"))["centre"]["doc"].alias("b"))
         found = materialize(similar(pairs.select("a", "b").distinct(), sets, percent), f"{folder}/links{round_}")
         links = found if links is None else links.union(found)
         if last:

@@ -78,3 +78,15 @@ def test_outlines_never_part_similar_sets(spark):
     similar = {(a, b) for a, x in sets for b, y in sets if a < b and 100 * len({*x} & {*y}) >= 80 * len({*x} | {*y})}
     kept = set(map(tuple, found.select("a", "b").collect()))
     assert similar and similar <= kept and len(kept) < 120 * 119 / 4
+
+
+def test_pairs_of_a_crowd_are_not_repeated_for_each_signature(spark):
+    """Sets that share 50 signatures: near copies come up a few times each, and those that are just too different hardly at all."""
+    rng = random.Random(5)
+    near = [(i, [x * 2**45 for x in rng.sample(range(210), 200)]) for i in range(30)]
+    apart = [(30 + i, [-x * 2**45 for x in rng.sample(range(1, 301), 200)]) for i in range(60)]
+    df = spark.createDataFrame(near + apart, "doc long, hashes array<long>")
+    rows = df.selectExpr("explode(sequence(1, 50)) as signature", "doc", "doc as component")
+    found = [(r.a, r.b) for r in shingle_join.candidates(rows, df, 85).collect()]
+    assert {(a, b) for a in range(30) for b in range(a + 1, 30)} <= set(found)
+    assert len(found) < 10 * 30 * 29 / 2
