@@ -81,12 +81,11 @@ def test_outlines_never_part_similar_sets(spark):
 
 
 def test_pairs_of_a_crowd_are_not_repeated_for_each_signature(spark):
-    """Sets that share 50 signatures: near copies come up a few times each, and those that are just too different hardly at all."""
+    """Near copies that share 50 signatures make as many rows as those that share one."""
     rng = random.Random(5)
-    near = [(i, [x * 2**45 for x in rng.sample(range(210), 200)]) for i in range(30)]
-    apart = [(30 + i, [-x * 2**45 for x in rng.sample(range(1, 301), 200)]) for i in range(60)]
-    df = spark.createDataFrame(near + apart, "doc long, hashes array<long>")
-    rows = df.selectExpr("explode(sequence(1, 50)) as signature", "doc", "doc as component")
-    found = [(r.a, r.b) for r in shingle_join.candidates(rows, df, 85).collect()]
-    assert {(a, b) for a in range(30) for b in range(a + 1, 30)} <= set(found)
-    assert len(found) < 10 * 30 * 29 / 2
+    df = spark.createDataFrame([(i, [x * 2**45 for x in rng.sample(range(210), 200)]) for i in range(30)], "doc long, hashes array<long>")
+    found = []
+    for signatures in (1, 50):
+        rows = df.selectExpr(f"explode(sequence(1, {signatures})) as signature", "doc", "doc as component")
+        found.append(sorted((r.a, r.b) for r in shingle_join.candidates(rows, df, 85).collect()))
+    assert found[0] == found[1] and set(found[0]) == {(a, b) for a in range(30) for b in range(a + 1, 30)}
